@@ -35,3 +35,41 @@ def join_per_key(
 def count_bound(dimension: DataFrame) -> int:
     """Row count of a dimension table, the bound for per-key tables over it."""
     return dimension.count()
+
+
+def interval_left_join(
+    points: DataFrame,
+    intervals: DataFrame,
+    keys: Sequence[str],
+    ts: str,
+    start: str,
+    end: str,
+    slice_seconds: int = 86_400,
+) -> DataFrame:
+    """Left-join each point to every interval of its key containing it (ends inclusive).
+
+    Intervals are copied into each time slice they overlap and joined on
+    ``(key, slice)``, so a key with a huge share of the points is spread over
+    many join partitions instead of one, and each point meets only the
+    intervals of its own slice. A point outside every interval is kept once
+    with NULL interval columns.
+    """
+    width = slice_seconds * 1_000_000
+    first = F.floor(F.unix_micros(start) / F.lit(width)).cast("long")
+    last = F.floor(F.unix_micros(end) / F.lit(width)).cast("long")
+    sliced = intervals.withColumn("_slice", F.explode(F.sequence(first, last)))
+    keyed = points.withColumn(
+        "_slice", F.floor(F.unix_micros(ts) / F.lit(width)).cast("long")
+    )
+    inside = (F.col(ts) >= F.col(start)) & (F.col(ts) <= F.col(end))
+    joined = keyed.alias("_p").join(
+        sliced.alias("_i"),
+        [F.col(f"_p.{k}") == F.col(f"_i.{k}") for k in keys]
+        + [F.col("_p._slice") == F.col("_i._slice"), inside],
+        "left",
+    )
+    interval_cols = [c for c in intervals.columns if c not in keys]
+    return joined.select(
+        *[F.col(f"_p.{c}") for c in points.columns],
+        *[F.col(f"_i.{c}") for c in interval_cols],
+    )

@@ -155,3 +155,32 @@ def first_where(
     """
     tup = F.struct(*_names(order))
     return df.groupBy(*keys).agg(F.min(F.when(condition, tup)).alias(out))
+
+
+def prefix_max(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str | Column],
+    bucket: Column,
+    value: Column,
+    out: str,
+    inclusive: bool = False,
+) -> DataFrame:
+    """Running maximum of ``value`` along each series (over earlier rows only
+    unless ``inclusive``), NULL where nothing precedes.
+
+    Like :func:`prefix_sum`, the carry from earlier buckets comes from a small
+    per-bucket table, so no window spans a whole series.
+    """
+    b = df.withColumn("_bucket", bucket).withColumn("_mv", value)
+    w = Window.partitionBy(*keys, "_bucket").orderBy(*_names(order))
+    frame = w.rowsBetween(_UNBOUNDED, 0 if inclusive else -1)
+    local = b.withColumn("_local", F.max("_mv").over(frame))
+    tops = b.groupBy(*keys, "_bucket").agg(F.max("_mv").alias("_top"))
+    ordered = Window.partitionBy(*keys).orderBy("_bucket")
+    carry = tops.select(
+        *keys, "_bucket", F.max("_top").over(ordered.rowsBetween(_UNBOUNDED, -1)).alias("_carry")
+    )
+    joined = local.join(carry, [*keys, "_bucket"])
+    both = F.greatest(F.col("_carry"), F.col("_local"))
+    return joined.withColumn(out, both).drop("_bucket", "_mv", "_local", "_carry")

@@ -328,7 +328,7 @@ FROM readings GROUP BY ALL""",
 )
 READING_GAPS_SQL = _query(
     _READINGS,
-    """SELECT * FROM (
+    """SELECT deployment_id, row_no, gap_start_utc, gap_end_utc, gap_s, missing_rows FROM (
   SELECT deployment_id, row_no, datetime_utc AS gap_start_utc,
          lead(datetime_utc) OVER w AS gap_end_utc,
          (epoch_us(lead(datetime_utc) OVER w) - epoch_us(datetime_utc)) / 1e6 AS gap_s,

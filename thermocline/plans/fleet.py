@@ -17,6 +17,8 @@ from thermocline.operators import calibration as cal
 from thermocline.operators.joins import count_bound, join_per_key
 from thermocline.operators.position import interpolate_positions
 from thermocline.operators.series import deployment_states
+from thermocline.operators.sites import site_hits
+from thermocline.operators.visits import merge_runs, on_site_runs, ordered_fixes
 from thermocline.sources.readings import clean_readings
 from thermocline.sources.reference import accepted_samples
 from thermocline.sources.tables import Tables
@@ -52,6 +54,10 @@ class Fleet:
     def run_bound(self) -> int:
         return count_bound(self.tables.calibration_runs)
 
+    @cached_property
+    def site_bound(self) -> int:
+        return count_bound(self.tables.sites)
+
     # -- calibration -----------------------------------------------------
     @cached_property
     def accepted_samples(self) -> DataFrame:
@@ -90,6 +96,23 @@ class Fleet:
     def fixes(self) -> DataFrame:
         return clean_fixes(self.tables.position_fixes)
 
+    # -- telemetry and site visits -----------------------------------------
+    @cached_property
+    def ordered_fixes(self) -> DataFrame:
+        return ordered_fixes(self.fixes)
+
+    @cached_property
+    def hits(self) -> DataFrame:
+        return site_hits(self.fixes, self.tables.sites, site_bound=self.site_bound)
+
+    @cached_property
+    def runs(self) -> DataFrame:
+        return on_site_runs(self.ordered_fixes, self.hits)
+
+    @cached_property
+    def visits(self) -> DataFrame:
+        return merge_runs(self.runs)
+
     def calibrated(self, readings: DataFrame) -> DataFrame:
         """Add ``applied_offset_c`` and ``temp_c_calibrated`` (unrounded sum)."""
         applied = self.offsets.select("cal_run_id", "applied_offset_c")
