@@ -12,6 +12,15 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
 
 from thermocline.operators import calibration as cal
 from thermocline.operators.joins import count_bound, join_per_key
@@ -38,6 +47,21 @@ PROCESSED_COLUMNS = [
 ]
 
 
+PROCESSED_SCHEMA = StructType(
+    [
+        StructField("deployment_id", LongType()),
+        StructField("row_no", LongType()),
+        StructField("datetime_utc", TimestampType()),
+        StructField("latitude_deg", DoubleType()),
+        StructField("longitude_deg", DoubleType()),
+        StructField("temp_c_raw", DoubleType()),
+        StructField("temp_c_calibrated", DoubleType()),
+        StructField("deployment_state", StringType()),
+        StructField("qc_flag", IntegerType()),
+    ]
+)
+
+
 class Fleet:
     """Lazy plans over the raw tables in ``folder``."""
 
