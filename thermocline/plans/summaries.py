@@ -17,12 +17,15 @@ TEMPERATURE_SLICE_C = 0.25
 # Relative rank accuracy of the approximate quantile sketches (1 / accuracy).
 SKETCH_ACCURACY = 10_000
 
-IN_WATER = F.col("deployment_state") == "in_water"
+
+def in_water() -> F.Column:
+    """True on readings after the logger entered the water."""
+    return F.col("deployment_state") == "in_water"
 
 
 def _in_water_positioned(processed: DataFrame) -> DataFrame:
     return processed.filter(
-        IN_WATER & F.col("latitude_deg").isNotNull() & F.col("longitude_deg").isNotNull()
+        in_water() & F.col("latitude_deg").isNotNull() & F.col("longitude_deg").isNotNull()
     )
 
 
@@ -65,7 +68,7 @@ def approx_track_temperature_limits(spark: SparkSession, tables_dir: str) -> Dat
 
 def approx_fleet_temperature_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate daily 10 / 50 / 90 % quantiles of in-water raw temperature, fleet-wide."""
-    rows = Fleet(spark, tables_dir).processed.filter(IN_WATER)
+    rows = Fleet(spark, tables_dir).processed.filter(in_water())
     q = F.percentile_approx("temp_c_raw", [0.1, 0.5, 0.9], SKETCH_ACCURACY)
     return rows.groupBy(day_of("datetime_utc").alias("day")).agg(
         F.count(F.lit(1)).alias("n_readings"), q.alias("_q")
@@ -80,7 +83,7 @@ def approx_fleet_temperature_quantiles(spark: SparkSession, tables_dir: str) ->
 
 def hourly_mean_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly mean raw and calibrated temperature of in-water readings."""
-    rows = Fleet(spark, tables_dir).processed.filter(IN_WATER)
+    rows = Fleet(spark, tables_dir).processed.filter(in_water())
     return rows.groupBy("deployment_id", hour_of("datetime_utc").alias("hour_utc")).agg(
         F.count(F.lit(1)).alias("n_readings"),
         F.avg("temp_c_raw").alias("mean_raw_c"),
@@ -90,7 +93,7 @@ def hourly_mean_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_sst_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily in-water temperature statistics and mean position per deployment."""
-    rows = Fleet(spark, tables_dir).processed.filter(IN_WATER)
+    rows = Fleet(spark, tables_dir).processed.filter(in_water())
     return rows.groupBy("deployment_id", day_of("datetime_utc").alias("day")).agg(
         F.count(F.lit(1)).alias("n_readings"),
         F.min("temp_c_raw").alias("min_raw_c"),
@@ -130,12 +133,12 @@ METADATA_COLUMNS = [
 def deployment_summary(fleet: Fleet) -> DataFrame:
     """One flat row per deployment with processed rows (one aggregation pass)."""
     processed = fleet.processed_full
-    first_in = F.min(F.when(IN_WATER, F.struct("row_no", "datetime_utc")))
+    first_in = F.min(F.when(in_water(), F.struct("row_no", "datetime_utc")))
     stats = processed.groupBy("deployment_id").agg(
         F.min_by("datetime_utc", "row_no").alias("start_utc"),
         F.max_by("datetime_utc", "row_no").alias("end_utc"),
         F.count(F.lit(1)).alias("n_records"),
-        F.count(F.when(~IN_WATER, 1)).cast("long").alias("pre_water_rows"),
+        F.count(F.when(~in_water(), 1)).cast("long").alias("pre_water_rows"),
         first_in.alias("_first_in"),
         F.count("latitude_deg").alias("n_with_position"),
         F.min("temp_c_raw").alias("_raw_min"),
