@@ -186,9 +186,7 @@ processed AS (
 )"""
 )
 
-_VISITS = (
-    _FIXES
-    + """,
+_VISIT_STEPS = """
 ordered_fixes AS (
   SELECT *, row_number() OVER (PARTITION BY platform_id ORDER BY datetime_utc, message_id) AS pos,
          lead(datetime_utc) OVER (PARTITION BY platform_id ORDER BY datetime_utc, message_id) AS next_t
@@ -231,7 +229,7 @@ visits AS (
          (epoch_us(max(t_end)) - epoch_us(min(t_start))) / 3600e6 AS hours
   FROM run_groups GROUP BY platform_id, site_code, visit
 )"""
-)
+_VISITS = _FIXES + "," + _VISIT_STEPS
 
 
 def _query(ctes: str, select: str) -> str:
@@ -478,3 +476,92 @@ SELECT n.platform_id, n.n_rows, n.n_rows - count(*) AS n_repeats,
   count(*) FILTER (WHERE t IS NOT NULL AND coalesce(lat_deg <> 0, true) AND coalesce(lon_deg <> 0, true)) AS n_kept
 FROM d JOIN n USING (platform_id) GROUP BY n.platform_id, n.n_rows
 """
+
+THERMAL_TIME_CONSTANT_SQL = _query(
+    _PAIRS,
+    """, scored AS (
+  SELECT a.cal_run_id, l.lag, corr(a.logger_c, b.ref_c) AS r, count(*) AS n
+  FROM equilibrated a
+  CROSS JOIN (SELECT unnest(range(0, 31)) AS lag) l
+  JOIN equilibrated b
+    ON b.cal_run_id = a.cal_run_id AND b.datetime_utc = a.datetime_utc - to_minutes(l.lag)
+  GROUP BY ALL
+)
+SELECT cal_run_id, CAST(arg_max(lag, (r, -lag)) AS INTEGER) AS lag_min, max(r) AS best_r
+FROM scored WHERE n >= 10 AND r IS NOT NULL AND NOT isnan(r) GROUP BY ALL""",
+)
+FIRST_LAST_READING_SQL = _query(
+    _PROCESSED,
+    """, ends AS (
+  SELECT deployment_id, min(row_no) AS f, max(row_no) AS l,
+         min(row_no) FILTER (WHERE deployment_state = 'in_water') AS fi,
+         max(row_no) FILTER (WHERE deployment_state = 'in_water') AS li
+  FROM processed GROUP BY ALL
+), picks AS (
+  SELECT deployment_id, 'first' AS which, f AS rn FROM ends
+  UNION ALL SELECT deployment_id, 'last', l FROM ends
+  UNION ALL SELECT deployment_id, 'first_in_water', fi FROM ends
+  UNION ALL SELECT deployment_id, 'last_in_water', li FROM ends
+)
+SELECT p.deployment_id, k.which, p.row_no, p.datetime_utc, p.temp_c_raw
+FROM picks k JOIN processed p ON p.deployment_id = k.deployment_id AND p.row_no = k.rn""",
+)
+LOGGER_HISTORY_SQL = _query(
+    _PAIRS + "," + _READINGS,
+    """, ext AS (
+  SELECT deployment_id, arg_min(datetime_utc, row_no) AS start_utc,
+         arg_max(datetime_utc, row_no) AS end_utc
+  FROM readings GROUP BY ALL
+)
+SELECT d.logger_serial,
+  CAST(row_number() OVER (PARTITION BY d.logger_serial
+                          ORDER BY e.start_utc NULLS LAST, d.deployment_id) AS INTEGER) AS deployment_no,
+  d.deployment_id, d.platform_id, e.start_utc, e.end_utc, d.cal_run_id, o.applied_offset_c
+FROM deployments d LEFT JOIN ext e USING (deployment_id) LEFT JOIN offsets o USING (cal_run_id)""",
+)
+PHASE_BANDS_SQL = _query(
+    _PAIRS,
+    """, flagged AS (
+  SELECT *, CASE WHEN lag(phase) OVER (PARTITION BY cal_run_id ORDER BY pair_no) = phase
+                 THEN 0 ELSE 1 END AS starts_band
+  FROM pairs
+), grouped AS (
+  SELECT *, sum(starts_band) OVER (PARTITION BY cal_run_id ORDER BY pair_no) AS band FROM flagged
+), bands AS (
+  SELECT cal_run_id, min(phase) AS phase, min(elapsed_min) AS start_min, max(elapsed_min) AS end_min,
+         count(*) AS n_pairs, 1 AS warm_last, min(pair_no) AS first_pair
+  FROM grouped GROUP BY cal_run_id, band
+  UNION ALL
+  SELECT cal_run_id, 'warmup', 0.0, 60.0, count(*) FILTER (WHERE elapsed_min <= 60), 0, 0
+  FROM pairs GROUP BY cal_run_id
+)
+SELECT cal_run_id,
+  CAST(row_number() OVER (PARTITION BY cal_run_id ORDER BY warm_last, start_min, first_pair) AS INTEGER) AS band_no,
+  phase, start_min, end_min, n_pairs
+FROM bands""",
+)
+_READINGS_WITH_VISITS = (
+    _PROCESSED
+    + ","
+    + _VISIT_STEPS
+    + """,
+labelled AS (
+  SELECT p.deployment_id, p.row_no, p.datetime_utc, p.temp_c_calibrated, v.site_code,
+         v.t_start AS visit_start_utc, p.platform_id, p.deployment_state
+  FROM processed p LEFT JOIN visits v
+    ON v.platform_id = p.platform_id AND p.datetime_utc BETWEEN v.t_start AND v.t_end
+)"""
+)
+READINGS_WITH_VISITS_SQL = _query(
+    _READINGS_WITH_VISITS,
+    """SELECT deployment_id, row_no, datetime_utc, temp_c_calibrated, site_code, visit_start_utc
+FROM labelled""",
+)
+SITE_TEMPERATURE_SUMMARY_SQL = _query(
+    _READINGS_WITH_VISITS,
+    """SELECT site_code, platform_id, visit_start_utc, deployment_id, count(*) AS n_readings,
+       avg(temp_c_calibrated) AS mean_c, min(temp_c_calibrated) AS min_c, max(temp_c_calibrated) AS max_c
+FROM labelled
+WHERE site_code IS NOT NULL AND deployment_state = 'in_water' AND temp_c_calibrated IS NOT NULL
+GROUP BY ALL""",
+)
