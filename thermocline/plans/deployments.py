@@ -13,6 +13,7 @@ from thermocline.operators.position import interpolate_positions
 from thermocline.operators.series import SERIES_KEYS, SERIES_ORDER, reading_slice
 from thermocline.plans.fleet import PROCESSED_COLUMNS, Fleet
 from thermocline.sources.readings import READING_COLUMNS
+from thermocline.sources.readings import quarantined_readings as held_back
 
 
 def ingest_logger_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -280,3 +281,11 @@ __all__ = [
     "state_summary",
     "temperature_extremes",
 ]
+
+
+def quarantined_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Logger rows held back from the readings table, each with its reason."""
+    tables = Fleet(spark, tables_dir).tables
+    return held_back(tables.logger_readings, tables.deployments).select(
+        "reading_id", "deployment_id", "row_no", "local_time", "temp_c", "reason"
+    )

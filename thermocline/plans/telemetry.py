@@ -14,6 +14,7 @@ from thermocline.operators.sites import nearest_sites, with_first_flag
 from thermocline.operators.visits import FIX_ORDER, PLATFORM_KEYS, fix_day
 from thermocline.plans.fleet import Fleet
 from thermocline.sources.telemetry import FIX_COLUMNS, with_fix_checks
+from thermocline.sources.telemetry import rejected_fixes as dropped
 
 LATE_AFTER_S = 3600.0
 OUTAGE_MINUTES = 30.0
@@ -211,3 +212,10 @@ def approx_site_platform_counts(spark: SparkSession, tables_dir: str) -> DataFra
         F.count(F.lit(1)).alias("n_hits"),
         F.approx_count_distinct("platform_id", 0.01).alias("n_platforms"),
     )
+
+
+def rejected_fixes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct telemetry messages dropped by cleaning, with the reason."""
+    return dropped(Fleet(spark, tables_dir).tables.position_fixes).select(
+        "message_id", "platform_id", "timestamp_text", "lat_deg", "lon_deg", "reason"
+    )
