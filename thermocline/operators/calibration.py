@@ -10,7 +10,7 @@ rounded half-even to three places.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermocline.functions.numeric import combined_uncertainty, round_half_even
@@ -215,11 +215,16 @@ def phase_bands(pairs: DataFrame, skip: int = WARMUP_PAIRS) -> DataFrame:
     rows = warmup.withColumn("_warm", F.lit(0)).unionByName(
         bands.drop("_band").withColumn("_warm", F.lit(1))
     )
-    # Bands are a run's summary (at most one per pair), so one window per run.
-    order = Window.partitionBy("cal_run_id").orderBy("_warm", "start_min", "_first_pair")
-    return rows.select(
+    # Warm-up first, then bands by start; sliced by day of the band start.
+    slice_of = F.when(F.col("_warm") == 0, F.lit(-1)).otherwise(
+        F.floor(F.col("start_min") / F.lit(1440.0))
+    ).cast("long")
+    numbered = number_rows(
+        rows, PAIR_KEYS, ["_warm", "start_min", "_first_pair"], slice_of, pos="_pos"
+    )
+    return numbered.select(
         "cal_run_id",
-        F.row_number().over(order).cast("int").alias("band_no"),
+        (F.col("_pos") + 1).cast("int").alias("band_no"),
         "phase",
         "start_min",
         "end_min",

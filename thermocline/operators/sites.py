@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermocline.functions.geo import EARTH_RADIUS_KM, haversine_km
@@ -137,6 +137,11 @@ def nearest_sites(
 
 
 def with_first_flag(visits: DataFrame) -> DataFrame:
-    """Mark each platform's earliest visit to each site (visits are few per key)."""
-    w = Window.partitionBy("platform_id", "site_code")
-    return visits.withColumn("first_at_site", F.col("t_start") == F.min("t_start").over(w))
+    """Mark each platform's earliest visit to each site."""
+    keys = ["platform_id", "site_code"]
+    first = visits.groupBy(*keys).agg(F.min("t_start").alias("_first"))
+    return (
+        visits.join(first, keys)
+        .withColumn("first_at_site", F.col("t_start") == F.col("_first"))
+        .drop("_first")
+    )

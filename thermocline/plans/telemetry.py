@@ -3,13 +3,13 @@ from them. Each takes ``(spark, tables_dir)`` and returns a DataFrame."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermocline.functions.geo import haversine_km
 from thermocline.functions.time import day_of, midpoint, span_minutes, span_seconds
 from thermocline.operators.joins import interval_left_join
-from thermocline.operators.ordered import bounded_window
+from thermocline.operators.ordered import bounded_window, number_rows
 from thermocline.operators.sites import nearest_sites, with_first_flag
 from thermocline.operators.visits import FIX_ORDER, PLATFORM_KEYS, fix_day
 from thermocline.plans.fleet import Fleet
@@ -47,11 +47,16 @@ def geofence_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
 def visit_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merged visits in start order with duration, midpoint and first-visit flag."""
     visits = with_first_flag(Fleet(spark, tables_dir).visits)
-    # Visits are a summary of the track (far fewer than fixes), ranked per platform.
-    order = Window.partitionBy("platform_id").orderBy("t_start", "site_code")
-    return visits.select(
+    numbered = number_rows(
+        visits,
+        PLATFORM_KEYS,
+        ["t_start", "site_code"],
+        F.unix_date(day_of("t_start")).cast("long"),
+        pos="_pos",
+    )
+    return numbered.select(
         "platform_id",
-        F.row_number().over(order).cast("int").alias("visit_no"),
+        (F.col("_pos") + 1).cast("int").alias("visit_no"),
         "site_code",
         "t_start",
         "t_end",

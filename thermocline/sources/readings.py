@@ -25,6 +25,14 @@ def reading_problem(local_time: Column, temp_c: Column) -> Column:
     )
 
 
+def is_complete(local_time: Column, temp_c: Column) -> Column:
+    """A row with a time and a value that is neither NULL nor NaN.
+
+    Written as plain NULL tests so the scan can push them down.
+    """
+    return local_time.isNotNull() & temp_c.isNotNull() & ~F.isnan(temp_c)
+
+
 def collapse_repeats(rows: DataFrame, keys: list[str], id_col: str, values: list[str]) -> DataFrame:
     """One row per ``keys``: the values of the row with the smallest ``id_col``."""
     best = F.min(F.struct(F.col(id_col), *[F.col(v) for v in values])).alias("_best")
@@ -39,9 +47,7 @@ def clean_readings(logger_readings: DataFrame, deployments: DataFrame) -> DataFr
     Adds the deployment's ``platform_id``, ``cal_run_id`` and
     ``sampling_interval_ms`` so later steps need no second lookup.
     """
-    complete = logger_readings.filter(
-        reading_problem(F.col("local_time"), F.col("temp_c")).isNull()
-    )
+    complete = logger_readings.filter(is_complete(F.col("local_time"), F.col("temp_c")))
     unique = collapse_repeats(
         complete, ["deployment_id", "row_no"], "reading_id", ["local_time", "temp_c"]
     )

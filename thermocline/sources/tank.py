@@ -6,14 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermocline.functions.time import local_to_utc
-from thermocline.sources.readings import collapse_repeats, reading_problem
+from thermocline.sources.readings import collapse_repeats, is_complete
 
 
 def clean_tank_readings(tank_readings: DataFrame, calibration_runs: DataFrame) -> DataFrame:
     """``cal_run_id, session_id, row_no, tank_reading_id, datetime_utc, logger_c``."""
-    complete = tank_readings.filter(
-        reading_problem(F.col("local_time"), F.col("temp_c")).isNull()
-    )
+    complete = tank_readings.filter(is_complete(F.col("local_time"), F.col("temp_c")))
     unique = collapse_repeats(
         complete, ["cal_run_id", "row_no"], "tank_reading_id", ["local_time", "temp_c"]
     )
