@@ -81,3 +81,61 @@ def test_telemetry_csv_binds_columns_by_name(spark):
         (datetime(2024, 9, 6, 7, 5), 51.8, -138.4, 7),
         (datetime(2024, 9, 6, 17, 22, 10), 51.9, -138.5, 7),
     ]
+
+
+def _workbook(rows: list[str]) -> bytes:
+    """A minimal workbook with a ``Data`` sheet; the samples are made up for the test."""
+    import io
+    import zipfile
+
+    main = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+    rel = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+    pkg = "http://schemas.openxmlformats.org/package/2006/relationships"
+    workbook = (
+        f'<workbook xmlns="{main}" xmlns:r="{rel}"><sheets>'
+        '<sheet name="Details" sheetId="1" r:id="rId1"/>'
+        '<sheet name="Data" sheetId="2" r:id="rId2"/></sheets></workbook>'
+    )
+    rels = (
+        f'<Relationships xmlns="{pkg}">'
+        '<Relationship Id="rId1" Type="worksheet" Target="worksheets/sheet1.xml"/>'
+        '<Relationship Id="rId2" Type="worksheet" Target="worksheets/sheet2.xml"/>'
+        "</Relationships>"
+    )
+    strings = (
+        f'<sst xmlns="{main}"><si><t>#</t></si><si><t>Date-Time (UTC+07:00)</t></si>'
+        "<si><t>Temp (°C)</t></si><si><t>09/06/2024 17:24:00</t></si></sst>"
+    )
+    sheet = f'<worksheet xmlns="{main}"><sheetData>' + "".join(rows) + "</sheetData></worksheet>"
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w") as book:
+        book.writestr("xl/workbook.xml", workbook)
+        book.writestr("xl/_rels/workbook.xml.rels", rels)
+        book.writestr("xl/sharedStrings.xml", strings)
+        book.writestr("xl/worksheets/sheet1.xml", f'<worksheet xmlns="{main}"><sheetData/></worksheet>')
+        book.writestr("xl/worksheets/sheet2.xml", sheet)
+    return buffer.getvalue()
+
+
+def test_logger_workbooks_decode_in_tasks(spark):
+    from thermocline.sources.workbooks import read_logger_workbooks
+
+    # 45541.7236111111 is 2024-09-06 17:22:00 as a spreadsheet serial day.
+    rows = [
+        '<row r="1"><c r="A1" t="s"><v>0</v></c><c r="B1" t="s"><v>1</v></c><c r="C1" t="s"><v>2</v></c></row>',
+        '<row r="2"><c r="A2"><v>1</v></c><c r="B2"><v>45541.72361111111</v></c><c r="C2"><v>21.7477</v></c></row>',
+        '<row r="3"><c r="A3"><v>2</v></c><c r="B3"><v>45541.72430555556</v></c><c r="C3"/></row>',
+        '<row r="4"><c r="A4"><v>3</v></c><c r="B4" t="s"><v>3</v></c><c r="C4"><v>20.5</v></c></row>',
+    ]
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in ("a.xlsx", "b.xlsx"):
+        with open(os.path.join(folder, name), "wb") as handle:
+            handle.write(_workbook(rows))
+    got = read_logger_workbooks(spark, folder).collect()
+    assert len(got) == 6
+    a = sorted((r.row_no, r.local_time, r.temp_c) for r in got if r.path.endswith("a.xlsx"))
+    assert a == [
+        (1, datetime(2024, 9, 6, 17, 22), 21.7477),
+        (2, datetime(2024, 9, 6, 17, 23), None),
+        (3, datetime(2024, 9, 6, 17, 24), 20.5),
+    ]
