@@ -15,18 +15,18 @@ from pyspark.sql import functions as F
 
 from thermocline.operators.joins import join_per_key
 from thermocline.operators.ordered import bounded_window, first_where
+from thermocline.sources.readings import SLICE_COLUMN
 
 MAX_WATER_C = 17.0
 MAX_COOLING_C = 0.05
 SMOOTHING_HALF_WIDTH = 2
-# Readings are sliced into ordered parts of this many row numbers.
-ROWS_PER_SLICE = 1 << 20
 SERIES_KEYS = ["deployment_id"]
 SERIES_ORDER = ["row_no"]
 
 
 def reading_slice() -> F.Column:
-    return F.floor(F.col("row_no") / F.lit(ROWS_PER_SLICE)).cast("long")
+    """Slice column of clean readings (see :func:`clean_readings`)."""
+    return F.col(SLICE_COLUMN)
 
 
 def smoothed_series(readings: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from thermocline.operators.ordered import bounded_window
 from thermocline.operators.position import interpolate_positions
 from thermocline.operators.series import SERIES_KEYS, SERIES_ORDER, reading_slice
 from thermocline.plans.fleet import PROCESSED_COLUMNS, Fleet
-from thermocline.sources.readings import READING_COLUMNS
+from thermocline.sources.readings import READING_COLUMNS, SLICE_COLUMN
 from thermocline.sources.readings import quarantined_readings as held_back
 
 
@@ -89,7 +89,7 @@ def series_extent(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reading_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gaps longer than twice the sampling interval between consecutive readings."""
     readings = Fleet(spark, tables_dir).readings.select(
-        "deployment_id", "row_no", "datetime_utc", "sampling_interval_ms"
+        "deployment_id", "row_no", "datetime_utc", "sampling_interval_ms", SLICE_COLUMN
     )
     nxt = bounded_window(
         readings,

@@ -14,6 +14,14 @@ from pyspark.sql import functions as F
 from thermocline.functions.time import local_to_utc
 
 READING_COLUMNS = ["deployment_id", "row_no", "reading_id", "datetime_utc", "temp_c_raw"]
+# Readings are sliced into ordered parts of this many row numbers.
+ROWS_PER_SLICE = 1 << 20
+SLICE_COLUMN = "row_slice"
+
+
+def row_slice() -> Column:
+    """The ordered slice of a deployment a row number falls in."""
+    return F.floor(F.col("row_no") / F.lit(ROWS_PER_SLICE)).cast("long")
 
 
 def reading_problem(local_time: Column, temp_c: Column) -> Column:
@@ -45,11 +53,19 @@ def clean_readings(logger_readings: DataFrame, deployments: DataFrame) -> DataFr
     """Complete readings of known deployments, one per row number, in UTC.
 
     Adds the deployment's ``platform_id``, ``cal_run_id`` and
-    ``sampling_interval_ms`` so later steps need no second lookup.
+    ``sampling_interval_ms`` so later steps need no second lookup, and the
+    row's ordered slice ``row_slice``. Rows are hash-partitioned once by
+    ``(deployment_id, row_slice)``: repeats collapse inside that partitioning
+    and the ordered passes over slices reuse it, so the readings are shuffled
+    once for all of them.
     """
-    complete = logger_readings.filter(is_complete(F.col("local_time"), F.col("temp_c")))
+    complete = (
+        logger_readings.filter(is_complete(F.col("local_time"), F.col("temp_c")))
+        .withColumn(SLICE_COLUMN, row_slice())
+        .repartition("deployment_id", SLICE_COLUMN)
+    )
     unique = collapse_repeats(
-        complete, ["deployment_id", "row_no"], "reading_id", ["local_time", "temp_c"]
+        complete, ["deployment_id", SLICE_COLUMN, "row_no"], "reading_id", ["local_time", "temp_c"]
     )
     dep = deployments.select(
         "deployment_id", "utc_offset_hours", "platform_id", "cal_run_id", "sampling_interval_ms"
@@ -57,6 +73,7 @@ def clean_readings(logger_readings: DataFrame, deployments: DataFrame) -> DataFr
     return unique.join(dep, "deployment_id").select(
         "deployment_id",
         "row_no",
+        SLICE_COLUMN,
         "reading_id",
         local_to_utc(F.col("local_time"), F.col("utc_offset_hours")).alias("datetime_utc"),
         F.col("temp_c").alias("temp_c_raw"),
