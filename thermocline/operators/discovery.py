@@ -27,6 +27,7 @@ from thermocline.functions.time import span_hours
 from thermocline.operators.ordered import bounded_window
 from thermocline.operators.sites import nearest_sites
 from thermocline.operators.visits import FIX_ORDER, PLATFORM_KEYS, fix_day, merge_runs, on_site_runs
+from thermocline.session import materialize
 
 SLOW_KMH = 1.5
 CELL_DEG = 0.05
@@ -97,7 +98,7 @@ def cluster_cells(dense: DataFrame, cell_deg: float, checkpoint: bool = True) ->
             F.least("label", "new_label").alias("label"),
             (F.col("new_label") < F.col("label")).alias("_moved"),
         )
-        step = step.checkpoint(eager=True) if checkpoint else step.cache()
+        step = materialize(step) if checkpoint else step.cache()
         moved = step.filter("_moved").limit(1).count()
         labels = step.drop("_moved")
         if moved == 0:

@@ -28,6 +28,7 @@ from thermocline.operators.position import interpolate_positions
 from thermocline.operators.series import deployment_states
 from thermocline.operators.sites import site_hits
 from thermocline.operators.visits import merge_runs, on_site_runs, ordered_fixes
+from thermocline.session import materialize
 from thermocline.sources.readings import clean_readings
 from thermocline.sources.reference import accepted_samples
 from thermocline.sources.tables import Tables
@@ -135,7 +136,13 @@ class Fleet:
 
     @cached_property
     def visits(self) -> DataFrame:
-        return merge_runs(self.runs)
+        """Merged visits, materialised once in the checkpoint folder.
+
+        Visits are a small summary of the fixes that several jobs read more
+        than once (numbering, first-visit flags, interval joins); keeping them
+        avoids recomputing the whole run-detection plan for each reader.
+        """
+        return materialize(merge_runs(self.runs))
 
     def calibrated(self, readings: DataFrame) -> DataFrame:
         """Add ``applied_offset_c`` and ``temp_c_calibrated`` (unrounded sum)."""
