@@ -98,7 +98,10 @@ class Fleet:
 
     @cached_property
     def pairs(self) -> DataFrame:
-        return cal.calibration_pairs(self.tank, self.minute_means)
+        """Calibration pairs, materialised once: counts, statistics, medians and
+        diagnostics all read them, and each read would otherwise redo the
+        reference minute means."""
+        return materialize(cal.calibration_pairs(self.tank, self.minute_means))
 
     @cached_property
     def equilibrated(self) -> DataFrame:
@@ -106,7 +109,9 @@ class Fleet:
 
     @cached_property
     def offsets(self) -> DataFrame:
-        return cal.calibration_offsets(self.tables.calibration_runs, self.pairs)
+        """One row per calibration run, materialised: joined onto readings and
+        read again by summaries."""
+        return materialize(cal.calibration_offsets(self.tables.calibration_runs, self.pairs))
 
     # -- deployments -----------------------------------------------------
     @cached_property
