@@ -111,3 +111,34 @@ def test_fleet_run_resumes_after_stop(spark, small_tables_dir):
     got = incremental.read_processed(spark, out)
     want = deployments.process_deployments(spark, small_tables_dir)
     assert _rows(got, want.columns) == _rows(want, want.columns)
+
+
+def test_approx_fleet_quantiles_within_rank_bounds(spark, small_tables_dir):
+    approx = summaries.approx_fleet_temperature_quantiles(spark, small_tables_dir).collect()
+    rows = deployments.process_deployments(spark, small_tables_dir).filter(
+        F.col("deployment_state") == "in_water"
+    )
+    values = rows.select(F.to_date("datetime_utc").alias("day"), "temp_c_raw").toPandas()
+    assert approx
+    for r in approx:
+        day = np.sort(values[values.day == r.day].temp_c_raw.to_numpy())
+        assert r.n_readings == len(day)
+        for p, got in ((0.1, r.q10), (0.5, r.q50), (0.9, r.q90)):
+            lo = np.quantile(day, max(0.0, p - 0.01))
+            hi = np.quantile(day, min(1.0, p + 0.01))
+            assert lo - 1e-9 <= got <= hi + 1e-9
+
+
+def test_approx_site_platform_counts_close_to_exact(spark, small_tables_dir):
+    from thermocline.plans import telemetry
+
+    approx = telemetry.approx_site_platform_counts(spark, small_tables_dir)
+    hits = telemetry.geofence_hits(spark, small_tables_dir)
+    exact = hits.groupBy("site_code", F.trunc(F.to_date("datetime_utc"), "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("exact_hits"), F.countDistinct("platform_id").alias("exact")
+    )
+    joined = approx.join(exact, ["site_code", "month"], "full").collect()
+    assert joined
+    for r in joined:
+        assert r.n_hits is not None and r.n_hits == r.exact_hits
+        assert abs(r.n_platforms - r.exact) <= 0.05 * r.exact
