@@ -283,3 +283,49 @@ def test_haversine_null_and_clamp(spark):
     got = [r[0] for r in df.select(haversine_km("a", "b", "c", "d")).collect()]
     assert math.isclose(got[0], math.pi * 6371.0, rel_tol=1e-12)
     assert got[1] is None
+
+
+def _track(platform, start, legs, first_id):
+    """Fixes every 5 minutes along ``legs`` of (lat, lon, minutes, jitter_deg)."""
+    rnd = random.Random(platform)
+    rows, t, i = [], start, first_id
+    for lat, lon, minutes, jitter in legs:
+        for _ in range(minutes // 5):
+            rows.append(
+                (i, platform, t, lat + rnd.uniform(-jitter, jitter), lon + rnd.uniform(-jitter, jitter))
+            )
+            t += timedelta(minutes=5)
+            i += 1
+    return rows
+
+
+def test_loiter_clusters_find_stays_and_returns(spark):
+    from thermocline.operators.discovery import loiter_clusters
+    from thermocline.operators.visits import ordered_fixes
+
+    # Made-up tracks: platform 1 stays twice at the site, platform 2 once there and
+    # once at a spot far from every site; transit legs move fast (several km per step).
+    site, far = (52.0, -138.0), (51.5, -139.5)
+    p1 = _track(1, T0, [(51.7, -138.3, 20, 0.05), (*site, 180, 0.0004), (52.3, -137.7, 120, 0.05),
+                        (*site, 120, 0.0004), (51.6, -137.6, 30, 0.05)], 0)
+    p2 = _track(2, T0, [(*site, 120, 0.0004), (51.8, -138.8, 60, 0.05), (*far, 120, 0.0004),
+                        (51.2, -139.9, 30, 0.05)], 10_000)
+    fixes = spark.createDataFrame(
+        p1 + p2,
+        "message_id long, platform_id long, datetime_utc timestamp, latitude_deg double, longitude_deg double",
+    )
+    sites = spark.createDataFrame(
+        [("S1", "Site one", site[0], site[1], 6.0)],
+        "site_code string, site_name string, lat_deg double, lon_deg double, radius_km double",
+    )
+    got = sorted(
+        loiter_clusters(fixes, ordered_fixes(fixes), sites).collect(), key=lambda r: -r.lat_deg
+    )
+    assert len(got) == 2
+    at_site, away = got
+    assert abs(at_site.lat_deg - site[0]) < 0.01 and abs(at_site.lon_deg - site[1]) < 0.01
+    assert (at_site.n_platforms, at_site.n_stays, at_site.n_returning_platforms) == (2, 3, 1)
+    assert at_site.known_site and at_site.nearest_site == "S1"
+    assert abs(away.lat_deg - far[0]) < 0.01
+    assert (away.n_platforms, away.n_stays, away.n_returning_platforms) == (1, 1, 0)
+    assert not away.known_site

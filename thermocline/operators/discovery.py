@@ -3,8 +3,9 @@
 1. Each located fix gets the speed of the step from the platform's previous
    located fix (great-circle distance over elapsed time); fixes slower than
    ``slow_kmh`` are *loitering*.
-2. Loitering fixes are counted on a regular lat/lon grid; cells with at least
-   ``min_fixes`` of them are *dense*.
+2. Loitering fixes are counted on a regular lat/lon grid; a cell holding any
+   of them is *dense* when it and its eight neighbours hold at least
+   ``min_fixes`` together (so a station on a cell corner is not split away).
 3. Dense cells that touch (8-neighbourhood) form one cluster: labels are
    propagated over the small cell graph, each cell taking the smallest label
    among itself and its neighbours, until nothing changes.
@@ -70,21 +71,35 @@ def _cell_id(lat_i: F.Column, lon_i: F.Column) -> F.Column:
     return lat_i * F.lit(CELLS_PER_TURN) + lon_i
 
 
-def cluster_cells(dense: DataFrame, cell_deg: float, checkpoint: bool = True) -> DataFrame:
-    """``cell_id -> label``: connected components of touching dense cells."""
+def _neighbours(cells: DataFrame, cell_deg: float, *carry: str) -> DataFrame:
+    """Each cell paired with itself and its eight neighbours (``nb_id``)."""
     n_lon = int(round(360.0 / cell_deg))
     offsets = F.array(*[F.lit(d) for d in (-1, 0, 1)])
-    around = (
-        dense.select("cell_id", "lat_i", "lon_i")
-        .withColumn("_dl", F.explode(offsets))
+    return (
+        cells.withColumn("_dl", F.explode(offsets))
         .withColumn("_do", F.explode(offsets))
         .select(
             "cell_id",
+            *carry,
             _cell_id(
                 F.col("lat_i") + F.col("_dl"), F.pmod(F.col("lon_i") + F.col("_do"), F.lit(n_lon))
             ).alias("nb_id"),
         )
     )
+
+
+def dense_cells(slow: DataFrame, cell_deg: float, min_fixes: int) -> DataFrame:
+    """Cells with loitering fixes whose 3 x 3 neighbourhood holds ``min_fixes`` or more."""
+    counts = slow.groupBy("cell_id", "lat_i", "lon_i").agg(F.count(F.lit(1)).alias("n"))
+    spread = _neighbours(counts, cell_deg, "n").groupBy("nb_id").agg(F.sum("n").alias("around"))
+    return counts.join(spread.withColumnRenamed("nb_id", "cell_id"), "cell_id").filter(
+        F.col("around") >= min_fixes
+    )
+
+
+def cluster_cells(dense: DataFrame, cell_deg: float, checkpoint: bool = True) -> DataFrame:
+    """``cell_id -> label``: connected components of touching dense cells."""
+    around = _neighbours(dense.select("cell_id", "lat_i", "lon_i"), cell_deg)
     edges = around.join(dense.select(F.col("cell_id").alias("nb_id")), "nb_id")
     labels = dense.select("cell_id", F.col("cell_id").alias("label"))
     for _ in range(MAX_LABEL_ROUNDS):
@@ -120,12 +135,7 @@ def loiter_clusters(
     slow = slow.withColumn("lat_i", lat_i).withColumn("lon_i", lon_i).withColumn(
         "cell_id", _cell_id(F.col("lat_i"), F.col("lon_i"))
     )
-    dense = (
-        slow.groupBy("cell_id", "lat_i", "lon_i")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .filter(F.col("n") >= min_fixes)
-    )
-    labels = cluster_cells(dense, cell_deg)
+    labels = cluster_cells(dense_cells(slow, cell_deg, min_fixes), cell_deg)
     members = slow.join(labels, "cell_id").withColumnRenamed("label", "cluster_id")
 
     stats = members.groupBy("cluster_id").agg(
