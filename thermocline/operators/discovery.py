@@ -34,6 +34,7 @@ SLOW_KMH = 1.5
 CELL_DEG = 0.05
 MIN_FIXES = 12
 MAX_LABEL_ROUNDS = 200
+CHECKPOINT_EVERY = 4
 CELLS_PER_TURN = 1_000_000
 
 
@@ -98,11 +99,17 @@ def dense_cells(slow: DataFrame, cell_deg: float, min_fixes: int) -> DataFrame:
 
 
 def cluster_cells(dense: DataFrame, cell_deg: float, checkpoint: bool = True) -> DataFrame:
-    """``cell_id -> label``: connected components of touching dense cells."""
-    around = _neighbours(dense.select("cell_id", "lat_i", "lon_i"), cell_deg)
-    edges = around.join(dense.select(F.col("cell_id").alias("nb_id")), "nb_id")
+    """``cell_id -> label``: connected components of touching dense cells.
+
+    The cell table and its edges are written once, so each round reads them
+    instead of re-deriving them from the fixes.
+    """
+    dense = materialize(dense.select("cell_id", "lat_i", "lon_i"))
+    around = _neighbours(dense, cell_deg)
+    edges = materialize(around.join(dense.select(F.col("cell_id").alias("nb_id")), "nb_id"))
     labels = dense.select("cell_id", F.col("cell_id").alias("label"))
-    for _ in range(MAX_LABEL_ROUNDS):
+    held = []
+    for round_no in range(1, MAX_LABEL_ROUNDS + 1):
         pulled = (
             edges.join(labels.select(F.col("cell_id").alias("nb_id"), F.col("label").alias("nb_label")), "nb_id")
             .groupBy("cell_id")
@@ -113,7 +120,16 @@ def cluster_cells(dense: DataFrame, cell_deg: float, checkpoint: bool = True) ->
             F.least("label", "new_label").alias("label"),
             (F.col("new_label") < F.col("label")).alias("_moved"),
         )
-        step = materialize(step) if checkpoint else step.cache()
+        # Cached each round; written to the checkpoint folder every few rounds
+        # so the plan (and a lost executor's recomputation) stays short.
+        if checkpoint and round_no % CHECKPOINT_EVERY == 0:
+            step = materialize(step)
+            for frame in held:
+                frame.unpersist()
+            held = []
+        else:
+            step = step.cache()
+            held.append(step)
         moved = step.filter("_moved").limit(1).count()
         labels = step.drop("_moved")
         if moved == 0:
@@ -132,8 +148,11 @@ def loiter_clusters(
     """One row per cluster of loitering fixes, with its stays and nearest known site."""
     slow = with_speed(fixes).filter(F.col("speed_kmh") < slow_kmh)
     lat_i, lon_i = _cell(F.col("latitude_deg"), F.col("longitude_deg"), cell_deg)
-    slow = slow.withColumn("lat_i", lat_i).withColumn("lon_i", lon_i).withColumn(
-        "cell_id", _cell_id(F.col("lat_i"), F.col("lon_i"))
+    # Loitering fixes are a fraction of all fixes and are read by every step below.
+    slow = materialize(
+        slow.withColumn("lat_i", lat_i)
+        .withColumn("lon_i", lon_i)
+        .withColumn("cell_id", _cell_id(F.col("lat_i"), F.col("lon_i")))
     )
     labels = cluster_cells(dense_cells(slow, cell_deg, min_fixes), cell_deg)
     members = slow.join(labels, "cell_id").withColumnRenamed("label", "cluster_id")
