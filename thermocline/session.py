@@ -58,9 +58,12 @@ def use_utc(spark: SparkSession) -> SparkSession:
 
 def checkpoint_root(spark: SparkSession, required: bool = True) -> str | None:
     """The shared folder named by the cluster for checkpoints and job state."""
-    found = spark.sparkContext.getCheckpointDir()
+    found = spark.conf.get("spark.checkpoint.dir", None)
     if not found:
-        found = spark.conf.get("spark.checkpoint.dir", None)
+        try:
+            found = spark.sparkContext.getCheckpointDir()
+        except Exception:  # sessions without a local SparkContext only have the setting
+            found = None
     if not found and required:
         raise RuntimeError(
             "no checkpoint directory: set spark.checkpoint.dir to a shared folder"
@@ -81,8 +84,19 @@ def materialize(df: DataFrame) -> DataFrame:
     time, then the cache is released; the result no longer depends on the
     lineage (a lost executor re-reads the files instead of recomputing).
     """
+    _context_checkpoint_dir(df.sparkSession)
     cached = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return cached.checkpoint(eager=True)
     finally:
         cached.unpersist()
+
+
+def _context_checkpoint_dir(spark: SparkSession) -> None:
+    """Point the context's checkpoints at the session's shared folder if it has none."""
+    try:
+        context = spark.sparkContext
+    except Exception:  # sessions without a local SparkContext checkpoint by the setting
+        return
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(checkpoint_root(spark))
