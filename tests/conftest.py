@@ -43,3 +43,9 @@ def tables_dir():
 @pytest.fixture(scope="session")
 def small_tables_dir():
     return os.path.join(data_root(), "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def odd_tables_dir():
+    """Small tables with NULLs, repeated rows and repeated keys."""
+    return os.path.join(data_root(), "odd")
