@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from thermocline.session import materialize
+
 # Largest number of keys whose per-key table is broadcast (a few tens of MB).
 MAX_BROADCAST_KEYS = 1_000_000
 
@@ -32,6 +34,15 @@ def join_per_key(
     return big.join(per_key, on, how)
 
 
+def broadcast_if_small(table: DataFrame, bound: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """Write a table of narrow rows out and mark it for broadcast if it has at most ``bound``.
+
+    A larger table is left as it is, for a shuffle join.
+    """
+    table = materialize(table)
+    return F.broadcast(table) if table.count() <= bound else table
+
+
 def count_bound(dimension: DataFrame) -> int:
     """Row count of a dimension table, the bound for per-key tables over it."""
     return dimension.count()
