@@ -121,24 +121,24 @@ def describe(docs: DataFrame, text: str, keep: list[str], length: int, size: int
 
 
 def tie_to_pivots(close: float, near: float) -> Callable[[pa.Table], pa.Table]:
-    """Ties between the texts of one prefix block and pivots among them."""
+    """Tie the texts of one prefix block to each other through pivots among them."""
 
     def run(block: pa.Table) -> pa.Table:
         sets = block.column("set").to_numpy()
-        order = np.argsort(sets)
         rows = np.frombuffer(b"".join(block.column("signature").to_pylist()), np.uint8).reshape(len(sets), -1)
-        pool, ties = order, []
+        pool = np.argsort(sets)
+        # Texts tied together, even through several pivots, share a label.
+        label, leads = np.arange(len(sets)), np.zeros(len(sets), dtype=bool)
         while len(pool):
-            pivot = pool[0]
-            same = (rows[pool] == rows[pivot]).mean(axis=1)
+            same = (rows[pool] == rows[pool[0]]).mean(axis=1)
             # A byte of two different values is equal by chance now and then.
             alike = (same - 1 / 256) / (1 - 1 / 256)
-            tied = pool[alike >= near]
-            ties.append(np.column_stack([tied, np.full(len(tied), pivot)]))
+            joined = np.unique(label[pool[alike >= near]])
+            if len(joined) > 1:
+                label[np.isin(label, joined)] = joined[0]
+            leads[pool[0]] = True
             pool = pool[1:][alike[1:] < close]
-        found = np.concatenate(ties)
-        picked = block.take(pa.array(found[:, 0]))
-        return picked.append_column("pivot", pa.array(sets[found[:, 1]]))
+        return block.append_column("root", pa.array(sets[label])).append_column("leads", pa.array(leads))
 
     return run
 
@@ -155,19 +155,19 @@ def candidate_ties(texts: DataFrame, threshold: float) -> DataFrame:
     slack = 1 - threshold
     close, near = 1 - 0.75 * slack, 1 - 2.5 * slack
     ties, level, width = None, 0, PREFIX_ROWS
-    schema = "prefix long, set long, signature binary, blocks int, block long, pivot long"
+    schema = "prefix long, set long, signature binary, blocks int, block long, root long, leads boolean"
     while True:
         block = F.pmod(F.xxhash64("set", F.lit(level)), F.col("blocks")).alias("block")
         found = rows.select("*", block).groupBy("prefix", "block").applyInArrow(tie_to_pivots(close, near), schema)
         last = most <= width
         if not last:
             found = materialize(found)
-        edges = found.where("set <> pivot").select(F.col("pivot").alias("a"), F.col("set").alias("b"))
+        edges = found.where("set <> root").select(F.col("root").alias("a"), F.col("set").alias("b"))
         ties = edges if ties is None else ties.union(edges)
         if last:
             return ties.distinct()
         # Pivots of different blocks can be further apart and still stand for linked texts.
-        pivots = found.where("set = pivot and blocks > 1").select("prefix", "set", "signature")
+        pivots = found.where("leads and blocks > 1").select("prefix", "set", "signature")
         left = materialize(pivots.groupBy("prefix").agg(F.count("*").alias("rows")))
         fewer = left.agg(F.max("rows")).first()[0] or 0
         # Pivots that hardly get fewer are unlike each other: compare them all at once.
