@@ -115,11 +115,11 @@ def test_quality_of_unseen_texts(spark):
     good = sentences(1, 150, ["calm", "sea", "and", "warm", "wind."])
     bad = [t.upper().replace(" ", "!! ") for t in sentences(2, 150, ["buy", "cheap", "now", "wow"])]
     docs = frame(spark, good + bad + ODD, quality=[1] * 150 + [0] * 150 + [None] * len(ODD))
-    rows = fit_quality(docs.where("doc_id % 2 = 0")).score(docs).orderBy("doc_id").collect()
+    rows = fit_quality(docs.drop("quality"), docs.where("doc_id % 2 = 0")).score(docs).orderBy("doc_id").collect()
     right = [r.predicted == r.quality for r in rows if r.quality is not None]
     assert sum(right) / len(right) > 0.97
     assert all(0 <= r.score <= 1 and r.predicted == int(r.score >= 0.3) for r in rows)
-    assert {r.predicted for r in fit_quality(docs.limit(0)).score(docs).collect()} == {1}
+    assert {r.predicted for r in fit_quality(docs, docs.limit(0)).score(docs).collect()} == {1}
 
 
 @pytest.mark.parametrize(

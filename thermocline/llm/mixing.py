@@ -36,7 +36,7 @@ from thermocline.operators.joins import broadcast_if_small
 from thermocline.session import materialize
 
 # Undecided documents balanced in one task.
-BLOCK_ROWS = 20_000
+BLOCK_ROWS = 5_000
 EDGE = 1e-9
 
 

@@ -146,7 +146,7 @@ def tie_to_pivots(close: float, near: float) -> Callable[[pa.Table], pa.Table]:
 def candidate_ties(texts: DataFrame, threshold: float) -> DataFrame:
     """Edges (a, b) that connect every pair of texts which share a prefix and are linked."""
     keyed = texts.select("set", F.explode("prefixes").alias("prefix"))
-    shared = materialize(keyed.groupBy("prefix").agg(F.count("*").alias("rows")).where("rows > 1"))
+    shared = broadcast_if_small(keyed.groupBy("prefix").agg(F.count("*").alias("rows")).where("rows > 1"))
     rows = keyed.join(shared, "prefix").join(texts.select("set", "signature"), "set")
     rows = rows.select("prefix", "set", "signature", F.ceil(F.col("rows") / PREFIX_ROWS).cast("int").alias("blocks"))
     most = shared.agg(F.max("rows")).first()[0] or 0

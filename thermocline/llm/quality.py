@@ -108,29 +108,34 @@ def margin_of(weights: np.ndarray, row: np.ndarray) -> float:
     return float(weights[row].sum() / np.sqrt(max(len(row), 1)))
 
 
-def fit_quality(labelled: DataFrame, text: str = "text", label: str = "quality", max_texts: int = 2500) -> QualityModel:
+def fit_quality(
+    docs: DataFrame, labels: DataFrame, text: str = "text", label: str = "quality", key: str = "doc_id", max_texts: int = 2500
+) -> QualityModel:
     """Learn from about ``max_texts`` texts of each label (1 good, 0 bad).
 
-    Texts are picked by a hash, so that reruns pick the same.
+    ``labels`` gives the label of documents by ``key``. They are picked by a hash
+    of the key, so that reruns pick the same, and before the texts are read, so
+    that only the picked labels travel.
     """
-    rows = labelled.select(F.col(text).cast("string").alias("text"), F.col(label).cast("int").alias("label")).where(
-        "label in (0, 1)"
-    )
+    rows = labels.select(F.col(key), F.col(label).cast("int").alias("label")).where("label in (0, 1)")
     counts = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
     if len(counts) < 2:
         sure = -40.0 if 0 in counts else 40.0
         return QualityModel(np.zeros(1 << BITS, np.float32), 0.0, 0.0, sure)
-    bucket = F.pmod(F.xxhash64(F.coalesce("text", F.lit("")), F.lit("sample")), F.lit(1_000_000))
+    bucket = F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(1_000_000))
     share = {k: min(1.0, max_texts / n) for k, n in counts.items()}
     limit = F.when(F.col("label") == 1, int(1e6 * share[1]) + 1).otherwise(int(1e6 * share[0]) + 1)
+    picked = docs.select(key, text).join(F.broadcast(rows.where(bucket < limit)), key)
 
     def compute(texts: pa.Array) -> list[pa.Array]:
         return [pa.array(indicators(texts), pa.list_(pa.int32()))]
 
     added = [StructField("grams", ArrayType(IntegerType()))]
-    sample = map_texts(rows.where(bucket < limit), compute, added, keep=["label"]).toArrow()
+    sample = map_texts(picked, compute, added, text=text, keep=["label"]).toArrow()
     grams = [np.asarray(v.values) for v in sample.column("grams")]
     y = sample.column("label").to_numpy() * 2.0 - 1
+    if len(np.unique(y)) < 2:
+        return QualityModel(np.zeros(1 << BITS, np.float32), 0.0, 0.0, 40.0)
     order = np.random.default_rng(1).permutation(len(y))
     # Margins of texts that the classifier has not seen, in two folds, for the curve.
     margins = np.zeros(len(y))

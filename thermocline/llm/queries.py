@@ -35,8 +35,7 @@ def language_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality score of every document, learned from four fifths of the labelled ones."""
     docs = table(spark, tables_dir, "documents").withColumn("held_out", in_part("doc_id", 5, 0))
-    labels = table(spark, tables_dir, "labels").select("doc_id", "quality")
-    model = fit_quality(docs.where(~F.col("held_out")).select("doc_id", "text").join(labels, "doc_id"))
+    model = fit_quality(docs, table(spark, tables_dir, "labels").where(~in_part("doc_id", 5, 0)))
     return model.score(docs, keep=["doc_id", "held_out"])
 
 
