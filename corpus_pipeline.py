@@ -24,8 +24,7 @@ def recounted(docs: DataFrame) -> DataFrame:
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
-    labels = table(spark, tables_dir, "labels").select("doc_id", "quality")
-    model = fit_quality(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = fit_quality(docs, table(spark, tables_dir, "labels"))
     columns = docs.columns
     rows = docs.toDF(*[f"__{k}" for k in range(len(columns))])
     scored = model.score(rows, text=f"__{columns.index('text')}").where("predicted = 1")
