@@ -7,12 +7,15 @@ import json
 import math
 
 import numpy as np
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from thermocline.plans import deployments, exports, incremental, summaries
+from thermocline.plans import deployments, exports, incremental, summaries, telemetry
 from thermocline.plans.fleet import Fleet
 from thermocline.session import scratch_folder
 from thermocline.sources.tables import SCHEMAS, Tables
+from thermocline.sources.telemetry import FIX_COLUMNS
+from thermocline.streaming import jobs
 from thermocline.streaming.store import PRIMARY_KEYS
 
 
@@ -113,6 +116,44 @@ def test_fleet_run_resumes_after_stop(spark, small_tables_dir):
     assert _rows(got, want.columns) == _rows(want, want.columns)
 
 
+def test_fleet_run_picks_up_new_rows(spark, small_tables_dir):
+    tables = Tables(spark, small_tables_dir)
+    first, half = tables.read("deployments").orderBy("deployment_id").select("deployment_id").limit(2).collect()
+    early = scratch_folder(spark, "test-early")
+    for name in SCHEMAS:
+        rows = tables.read(name)
+        if name == "deployments":
+            rows = rows.filter(F.col("deployment_id") <= half[0])
+        if name == "logger_readings":
+            # The first deployment has only part of its readings so far.
+            rows = rows.filter((F.col("deployment_id") != first[0]) | (F.col("row_no") % 3 != 0))
+        rows.write.parquet(f"{early}/{name}.parquet")
+    out = scratch_folder(spark, "test-run")
+    progress = scratch_folder(spark, "test-progress")
+    incremental.process_fleet(spark, early, out, progress, 4)
+    incremental.process_fleet(spark, small_tables_dir, out, progress, 3)
+    got = incremental.read_processed(spark, out)
+    want = deployments.process_deployments(spark, small_tables_dir)
+    assert _rows(got, want.columns) == _rows(want, want.columns)
+    # Nothing is left to do.
+    incremental.process_fleet(spark, small_tables_dir, out, progress, 5, stop_after_chunks=0)
+
+
+def test_late_and_repeated_messages_are_stored_once(spark, small_tables_dir):
+    raw = Tables(spark, small_tables_dir).read("position_fixes")
+    source = scratch_folder(spark, "test-messages")
+    # The newest messages come first, the oldest last, and one part comes twice.
+    ranked = raw.withColumn("part", F.ntile(3).over(Window.orderBy(F.desc("received_utc"))))
+    for part in (1, 2, 1, 3):
+        ranked.filter(F.col("part") == part).drop("part").coalesce(1).write.mode("append").parquet(source)
+    stream = spark.readStream.schema(SCHEMAS["position_fixes"]).option("maxFilesPerTrigger", 1).parquet(source)
+    fixes, checkpoint = scratch_folder(spark, "test-fixes"), scratch_folder(spark, "test-fixes-state")
+    jobs.ingest_fixes(stream, fixes, checkpoint).awaitTermination()
+    want = telemetry.ingest_position_fixes(spark, small_tables_dir)
+    columns = [c for c in want.columns if c in FIX_COLUMNS]
+    assert _rows(spark.read.parquet(fixes), columns) == _rows(want, columns)
+
+
 def test_approx_fleet_quantiles_within_rank_bounds(spark, small_tables_dir):
     approx = summaries.approx_fleet_temperature_quantiles(spark, small_tables_dir).collect()
     rows = deployments.process_deployments(spark, small_tables_dir).filter(
@@ -130,8 +171,6 @@ def test_approx_fleet_quantiles_within_rank_bounds(spark, small_tables_dir):
 
 
 def test_approx_site_platform_counts_close_to_exact(spark, small_tables_dir):
-    from thermocline.plans import telemetry
-
     approx = telemetry.approx_site_platform_counts(spark, small_tables_dir)
     hits = telemetry.geofence_hits(spark, small_tables_dir)
     exact = hits.groupBy("site_code", F.trunc(F.to_date("datetime_utc"), "month").alias("month")).agg(
