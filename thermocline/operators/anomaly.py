@@ -13,7 +13,9 @@ The anomaly score is the larger absolute score; above ``threshold`` (3.5, the
 usual cut for modified z-scores) a reading is flagged. A calibration offset
 is constant per deployment, so scores on raw and calibrated values are equal;
 the model is fitted on raw temperature and works for uncalibrated loggers too.
-Medians are exact (:func:`thermocline.operators.quantiles.exact_quantiles`).
+Medians are exact (:func:`thermocline.operators.quantiles.exact_quantiles`). Their
+small tables are broadcast if their counted size allows, so that a deployment with
+very many readings stays spread over all tasks.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermocline.functions.time import day_of
+from thermocline.operators.joins import broadcast_if_small
 from thermocline.operators.quantiles import exact_quantiles
 
 MODIFIED_Z = 0.6745
@@ -34,12 +37,14 @@ def _robust_scale(
     rows: DataFrame, keys: list[str], value: str, prefix: str, slice_width: float
 ) -> DataFrame:
     """Per key: exact median of ``value`` and MAD around it."""
-    med = exact_quantiles(rows, keys, value, [0.5], slice_width, names=[f"{prefix}_median"])
+    med = broadcast_if_small(
+        exact_quantiles(rows, keys, value, [0.5], slice_width, names=[f"{prefix}_median"])
+    )
     dev = rows.join(med, keys).select(
         *keys, F.abs(F.col(value) - F.col(f"{prefix}_median")).alias("_dev")
     )
     mad = exact_quantiles(dev, keys, "_dev", [0.5], slice_width, names=[f"{prefix}_mad"])
-    return med.join(mad, keys, "left")
+    return broadcast_if_small(med.join(mad, keys, "left"))
 
 
 def _score(x: F.Column, median: F.Column, mad: F.Column) -> F.Column:

@@ -6,9 +6,8 @@
 2. Loitering fixes are counted on a regular lat/lon grid; a cell holding any
    of them is *dense* when it and its eight neighbours hold at least
    ``min_fixes`` together (so a station on a cell corner is not split away).
-3. Dense cells that touch (8-neighbourhood) form one cluster: labels are
-   propagated over the small cell graph, each cell taking the smallest label
-   among itself and its neighbours, until nothing changes.
+3. Dense cells that touch (8-neighbourhood) form one cluster, a connected
+   component of the small cell graph, however long the chain of cells is.
 4. A cluster's stays are found exactly like site visits: runs of consecutive
    fixes inside it, merged across short gaps. A platform *returns* when it
    has more than one stay.
@@ -25,6 +24,7 @@ from pyspark.sql import functions as F
 
 from thermocline.functions.geo import haversine_km
 from thermocline.functions.time import span_hours
+from thermocline.operators.components import connected_components
 from thermocline.operators.ordered import bounded_window
 from thermocline.operators.sites import nearest_sites
 from thermocline.operators.visits import FIX_ORDER, PLATFORM_KEYS, fix_day, merge_runs, on_site_runs
@@ -33,8 +33,6 @@ from thermocline.session import materialize
 SLOW_KMH = 1.5
 CELL_DEG = 0.05
 MIN_FIXES = 12
-MAX_LABEL_ROUNDS = 200
-CHECKPOINT_EVERY = 4
 CELLS_PER_TURN = 1_000_000
 
 
@@ -98,43 +96,15 @@ def dense_cells(slow: DataFrame, cell_deg: float, min_fixes: int) -> DataFrame:
     )
 
 
-def cluster_cells(dense: DataFrame, cell_deg: float, checkpoint: bool = True) -> DataFrame:
+def cluster_cells(dense: DataFrame, cell_deg: float) -> DataFrame:
     """``cell_id -> label``: connected components of touching dense cells.
 
-    The cell table and its edges are written once, so each round reads them
-    instead of re-deriving them from the fixes.
+    The label is the smallest cell of the cluster.
     """
     dense = materialize(dense.select("cell_id", "lat_i", "lon_i"))
-    around = _neighbours(dense, cell_deg)
-    edges = materialize(around.join(dense.select(F.col("cell_id").alias("nb_id")), "nb_id"))
-    labels = dense.select("cell_id", F.col("cell_id").alias("label"))
-    held = []
-    for round_no in range(1, MAX_LABEL_ROUNDS + 1):
-        pulled = (
-            edges.join(labels.select(F.col("cell_id").alias("nb_id"), F.col("label").alias("nb_label")), "nb_id")
-            .groupBy("cell_id")
-            .agg(F.min("nb_label").alias("new_label"))
-        )
-        step = labels.join(pulled, "cell_id").select(
-            "cell_id",
-            F.least("label", "new_label").alias("label"),
-            (F.col("new_label") < F.col("label")).alias("_moved"),
-        )
-        # Cached each round; written to the checkpoint folder every few rounds
-        # so the plan (and a lost executor's recomputation) stays short.
-        if checkpoint and round_no % CHECKPOINT_EVERY == 0:
-            step = materialize(step)
-            for frame in held:
-                frame.unpersist()
-            held = []
-        else:
-            step = step.cache()
-            held.append(step)
-        moved = step.filter("_moved").limit(1).count()
-        labels = step.drop("_moved")
-        if moved == 0:
-            return labels
-    raise RuntimeError(f"cell labels did not settle in {MAX_LABEL_ROUNDS} rounds")
+    touching = _neighbours(dense, cell_deg).join(dense.select(F.col("cell_id").alias("nb_id")), "nb_id")
+    found = connected_components(touching, "cell_id", "nb_id")
+    return found.select(F.col("node").alias("cell_id"), F.col("component").alias("label"))
 
 
 def loiter_clusters(

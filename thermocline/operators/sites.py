@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from thermocline.functions.geo import EARTH_RADIUS_KM, haversine_km
 from thermocline.operators.joins import count_bound
+from thermocline.session import materialize
 
 # Largest site catalogue tested by broadcast (fixes x sites inside each task).
 MAX_BROADCAST_SITES = 5_000
@@ -25,7 +26,9 @@ MAX_BROADCAST_SITES = 5_000
 GRID_CELL_DEG = 0.5
 KM_PER_DEG = math.pi * EARTH_RADIUS_KM / 180.0
 
-SITE_COLUMNS = ["site_code", "site_lat", "site_lon", "radius_km"]
+# Circles around each site in which the nearest one is looked for, in turn, each with
+# the grid cell edge it is matched by; the last circle covers the Earth.
+SEARCH_KM_AND_CELL_DEG = [(50.0, 0.5), (200.0, 2.0), (1_000.0, 10.0), (5_000.0, 45.0), (20_100.0, 90.0)]
 
 
 def site_table(sites: DataFrame) -> DataFrame:
@@ -38,7 +41,8 @@ def site_table(sites: DataFrame) -> DataFrame:
 
 
 def _lat_cell(lat: F.Column, cell: float) -> F.Column:
-    return F.floor((lat + F.lit(90.0)) / F.lit(cell)).cast("long")
+    # The pole belongs to the last row of cells.
+    return F.least(F.floor((lat + F.lit(90.0)) / F.lit(cell)), F.lit(math.ceil(180.0 / cell) - 1)).cast("long")
 
 
 def _lon_cell(lon: F.Column, cell: float) -> F.Column:
@@ -52,7 +56,7 @@ def _site_cells(sites: DataFrame, cell: float) -> DataFrame:
     coslat = F.greatest(F.cos(F.radians(F.abs(F.col("site_lat")) + dlat)), F.lit(1e-6))
     dlon = F.least(F.col("radius_km") / (F.lit(KM_PER_DEG) * coslat), F.lit(180.0))
     lat0 = _lat_cell(F.greatest(F.col("site_lat") - dlat, F.lit(-90.0)), cell)
-    lat1 = _lat_cell(F.least(F.col("site_lat") + dlat, F.lit(89.999999)), cell)
+    lat1 = _lat_cell(F.least(F.col("site_lat") + dlat, F.lit(90.0)), cell)
     lon0 = F.floor((F.col("site_lon") - dlon + F.lit(180.0)) / F.lit(cell)).cast("long")
     lon1 = F.floor((F.col("site_lon") + dlon + F.lit(180.0)) / F.lit(cell)).cast("long")
     return (
@@ -63,6 +67,16 @@ def _site_cells(sites: DataFrame, cell: float) -> DataFrame:
     )
 
 
+def _pairs_by_cell(fixes: DataFrame, sites: DataFrame, lat: str, lon: str, cell_deg: float) -> DataFrame:
+    """Fixes with the sites whose circle holds them, and their ``distance_km``."""
+    keyed = fixes.withColumn("_lat_c", _lat_cell(F.col(lat), cell_deg)).withColumn(
+        "_lon_c", _lon_cell(F.col(lon), cell_deg)
+    )
+    dist = haversine_km(F.col(lat), F.col(lon), F.col("site_lat"), F.col("site_lon"))
+    pairs = keyed.join(_site_cells(sites, cell_deg), ["_lat_c", "_lon_c"]).drop("_lat_c", "_lon_c")
+    return pairs.withColumn("distance_km", dist).filter(F.col("distance_km") <= F.col("radius_km"))
+
+
 def site_hits(
     fixes: DataFrame,
     sites: DataFrame,
@@ -81,15 +95,28 @@ def site_hits(
     located = fixes.filter(F.col(lat).isNotNull() & F.col(lon).isNotNull())
     dist = haversine_km(F.col(lat), F.col(lon), F.col("site_lat"), F.col("site_lon"))
     if bound <= MAX_BROADCAST_SITES:
-        pairs = located.join(F.broadcast(cat), dist <= F.col("radius_km"))
+        pairs = located.join(F.broadcast(cat), dist <= F.col("radius_km")).withColumn("distance_km", dist)
     else:
-        cells = _site_cells(cat, cell_deg)
-        keyed = located.withColumn("_lat_c", _lat_cell(F.col(lat), cell_deg)).withColumn(
-            "_lon_c", _lon_cell(F.col(lon), cell_deg)
-        )
-        pairs = keyed.join(cells, ["_lat_c", "_lon_c"]).filter(dist <= F.col("radius_km"))
-        pairs = pairs.drop("_lat_c", "_lon_c")
-    return pairs.withColumn("distance_km", dist).drop("site_lat", "site_lon")
+        pairs = _pairs_by_cell(located, cat, lat, lon, cell_deg)
+    return pairs.drop("site_lat", "site_lon")
+
+
+def _nearest_in_circles(places: DataFrame, cat: DataFrame, lat: str, lon: str) -> DataFrame:
+    """The nearest site of every place, looked for in ever wider circles.
+
+    A site found within a circle is nearer than all sites outside it, so only
+    places without any site in reach go on to the next circle.
+    """
+    found = None
+    for reach, cell in SEARCH_KM_AND_CELL_DEG:
+        circles = cat.withColumn("_own", F.col("radius_km")).withColumn("radius_km", F.lit(reach))
+        best = F.min(F.struct(F.col("distance_km").alias("d"), "site_code", F.col("_own").alias("radius_km")))
+        near = materialize(_pairs_by_cell(places, circles, lat, lon, cell).groupBy(lat, lon).agg(best.alias("_best")))
+        found = near if found is None else found.unionByName(near)
+        places = materialize(places.join(near, [lat, lon], "left_anti"))
+        if places.isEmpty():
+            break
+    return found
 
 
 def nearest_sites(
@@ -100,17 +127,15 @@ def nearest_sites(
 ) -> DataFrame:
     """Per located fix, the nearest site (ties to the smaller code) and distance.
 
-    Needs the whole catalogue next to every fix, so it is broadcast after its
-    size is checked; a catalogue over the bound is refused rather than
-    shuffled against every fix.
+    A catalogue within the bound travels to every fix; in a larger one the
+    nearest site is looked for in ever wider circles.
     """
     cat = site_table(sites)
     n_sites = count_bound(cat)
-    if n_sites > MAX_BROADCAST_SITES:
-        raise ValueError(
-            f"site catalogue of {n_sites} rows exceeds {MAX_BROADCAST_SITES} for nearest search"
-        )
     located = fixes.filter(F.col(lat).isNotNull() & F.col(lon).isNotNull())
+    if n_sites > MAX_BROADCAST_SITES:
+        places = materialize(located.select(lat, lon).distinct())
+        return located.join(_nearest_in_circles(places, cat, lat, lon), [lat, lon], "left")
     # The checked, bounded catalogue travels with the plan as a literal array;
     # each fix measures every site inside its own task and keeps the minimum.
     rows = cat.orderBy("site_code").collect()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from thermocline.operators.anomaly import anomaly_scores
 from thermocline.operators.discovery import loiter_clusters
 from thermocline.plans.fleet import Fleet
+from thermocline.session import write_once
 
 
 def loiter_site_discovery(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -26,7 +27,7 @@ def reading_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     in_water = full.filter(F.col("deployment_state") == "in_water").select(
         "deployment_id", "row_no", "datetime_utc", "temp_c_raw", "temp_c_calibrated", "smoothed_c"
     )
-    return anomaly_scores(in_water).select(
+    return anomaly_scores(write_once(in_water, "in-water-readings")).select(
         "deployment_id",
         "row_no",
         "datetime_utc",

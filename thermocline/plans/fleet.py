@@ -116,7 +116,9 @@ class Fleet:
     # -- deployments -----------------------------------------------------
     @cached_property
     def readings(self) -> DataFrame:
-        return clean_readings(self.tables.logger_readings, self.tables.deployments)
+        return clean_readings(
+            self.tables.logger_readings, self.tables.deployments, self.deployment_bound
+        )
 
     @cached_property
     def states(self) -> DataFrame:

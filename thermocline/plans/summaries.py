@@ -11,6 +11,7 @@ from thermocline.functions.time import day_of, hour_of, span_days
 from thermocline.operators.joins import join_per_key
 from thermocline.operators.quantiles import exact_quantiles
 from thermocline.plans.fleet import Fleet
+from thermocline.session import write_once
 
 # Temperature slice (°C) used to spread the ranking pass of exact quantiles.
 TEMPERATURE_SLICE_C = 0.25
@@ -36,7 +37,10 @@ def track_points(fleet: Fleet) -> DataFrame:
 def track_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
     """In-water positioned points with their deployment's 2 % / 98 % colour limits."""
     fleet = Fleet(spark, tables_dir)
-    points = track_points(fleet)
+    points = track_points(fleet).select(
+        "deployment_id", "row_no", "latitude_deg", "longitude_deg", "temp_c_calibrated"
+    )
+    points = write_once(points, "track-points")
     limits = exact_quantiles(
         points,
         ["deployment_id"],

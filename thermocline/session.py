@@ -77,6 +77,17 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{root}/thermocline/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def write_once(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as Parquet under the shared checkpoint root and read it from there.
+
+    For large tables that a job reads more than once: every reader gets only its
+    columns, and a lost executor costs no recomputation.
+    """
+    folder = scratch_folder(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the checkpoint folder once and read it from there.
 

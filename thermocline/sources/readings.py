@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermocline.functions.time import local_to_utc
+from thermocline.operators.joins import join_per_key
 
 READING_COLUMNS = ["deployment_id", "row_no", "reading_id", "datetime_utc", "temp_c_raw"]
 # Readings are sliced into ordered parts of this many row numbers.
@@ -49,7 +50,9 @@ def collapse_repeats(rows: DataFrame, keys: list[str], id_col: str, values: list
     )
 
 
-def clean_readings(logger_readings: DataFrame, deployments: DataFrame) -> DataFrame:
+def clean_readings(
+    logger_readings: DataFrame, deployments: DataFrame, key_bound: int | None = None
+) -> DataFrame:
     """Complete readings of known deployments, one per row number, in UTC.
 
     Adds the deployment's ``platform_id``, ``cal_run_id`` and
@@ -70,7 +73,7 @@ def clean_readings(logger_readings: DataFrame, deployments: DataFrame) -> DataFr
     dep = deployments.select(
         "deployment_id", "utc_offset_hours", "platform_id", "cal_run_id", "sampling_interval_ms"
     )
-    return unique.join(dep, "deployment_id").select(
+    return join_per_key(unique, dep, "deployment_id", "inner", key_bound).select(
         "deployment_id",
         "row_no",
         SLICE_COLUMN,
