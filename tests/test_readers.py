@@ -83,6 +83,14 @@ def test_telemetry_csv_binds_columns_by_name(spark):
     ]
 
 
+def test_telemetry_csv_files_with_different_columns(spark):
+    first = _write(TELEMETRY_CSV, "a.csv")
+    other = "TimeStamp,Lat (deg),Lon (deg)\n7/9/2024 8:00,50.5,-130.25\n"  # made up for the test
+    got = read_telemetry_csv(spark, [first, _write(other, "b.csv")])
+    assert got.count() == 5
+    assert ("7/9/2024 8:00", 50.5, -130.25) in [tuple(r) for r in got.collect()]
+
+
 def _workbook(rows: list[str]) -> bytes:
     """A minimal workbook with a ``Data`` sheet; the samples are made up for the test."""
     import io

@@ -9,6 +9,8 @@ site).
 
 from __future__ import annotations
 
+import csv
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,20 +74,32 @@ def read_telemetry_csv(
 ) -> DataFrame:
     """Read telemetry CSV files, binding the needed columns by header name.
 
-    ``enforceSchema=False`` makes Spark check each file's header, so files
-    whose columns come in another order are read by name, not by position.
+    Files may differ in their columns and in the order of them: those with the
+    same header are read together. A file without the needed columns is an error.
     """
-    raw = (
-        spark.read.option("header", True)
-        .option("enforceSchema", False)
-        .option("inferSchema", False)
-        .csv(paths)
-    )
-    out = raw.select(
-        F.col(f"`{CSV_TIME}`").alias("timestamp_text"),
-        F.col(f"`{CSV_LAT}`").try_cast("double").alias("lat_deg"),
-        F.col(f"`{CSV_LON}`").try_cast("double").alias("lon_deg"),
-    )
+    lines = spark.read.text(paths).select("value", F.col("_metadata.file_path").alias("file"))
+    is_header = F.lit(True)
+    for name in (CSV_TIME, CSV_LAT, CSV_LON):
+        is_header &= F.contains("value", F.lit(name))
+    # One row per file, like the file list that a scan holds anyway.
+    layouts: dict[str, list[str]] = {}
+    for row in lines.groupBy("file").agg(F.min(F.when(is_header, F.col("value"))).alias("header")).collect():
+        if row["header"] is None:
+            raise ValueError(f"no columns {CSV_TIME}, {CSV_LAT}, {CSV_LON} in {row['file']}")
+        layouts.setdefault(row["header"], []).append(row["file"])
+    out = spark.createDataFrame([], "timestamp_text string, lat_deg double, lon_deg double")
+    for header, files in layouts.items():
+        names = [n.strip() for n in next(csv.reader([header.lstrip("\ufeff")]))]
+        fields = ", ".join(f"_{k} string" for k in range(len(names)))
+        rows = spark.read.schema(fields).option("header", True).csv(paths)
+        rows = rows.filter(F.col("_metadata.file_path").isin(files))
+        out = out.unionByName(
+            rows.select(
+                F.col(f"_{names.index(CSV_TIME)}").alias("timestamp_text"),
+                F.col(f"_{names.index(CSV_LAT)}").try_cast("double").alias("lat_deg"),
+                F.col(f"_{names.index(CSV_LON)}").try_cast("double").alias("lon_deg"),
+            )
+        )
     if platform_id is not None:
         out = out.withColumn("platform_id", F.lit(platform_id).cast("long"))
     return out
