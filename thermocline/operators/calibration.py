@@ -10,10 +10,10 @@ rounded half-even to three places.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from thermocline.functions.numeric import combined_uncertainty, round_half_even
+from thermocline.functions.numeric import REFERENCE_ACCURACY_C, combined_uncertainty, round_half_even
 from thermocline.functions.time import MICROS_PER_MINUTE, minute_of, span_minutes
 from thermocline.operators.ordered import bounded_window, number_rows, prefix_sum
 from thermocline.operators.quantiles import exact_quantiles
@@ -80,13 +80,16 @@ def calibration_pairs(tank: DataFrame, minute_means: DataFrame) -> DataFrame:
     ).drop("_smooth", "_slope")
 
 
-def equilibrated_pairs(pairs: DataFrame, skip: int = WARMUP_PAIRS) -> DataFrame:
+def equilibrated_pairs(pairs: DataFrame, skip: int | Column = WARMUP_PAIRS) -> DataFrame:
     """Pairs without each run's first ``skip`` pairs and its last pair."""
     return pairs.filter((F.col("pair_no") > skip) & (F.col("pair_no") < F.col("n_pairs")))
 
 
 def calibration_offsets(
-    runs: DataFrame, pairs: DataFrame, skip: int = WARMUP_PAIRS
+    runs: DataFrame,
+    pairs: DataFrame,
+    skip: int | Column = WARMUP_PAIRS,
+    accuracy: float = REFERENCE_ACCURACY_C,
 ) -> DataFrame:
     """One row per calibration run: pair counts and offset statistics."""
     eq = equilibrated_pairs(pairs, skip)
@@ -113,7 +116,7 @@ def calibration_offsets(
         "offset_median_c",
         "offset_std_c",
         round_half_even("offset_median_c", 3).alias("applied_offset_c"),
-        combined_uncertainty("offset_std_c").alias("uncertainty_c"),
+        combined_uncertainty("offset_std_c", accuracy).alias("uncertainty_c"),
     )
 
 

@@ -10,7 +10,7 @@ rows in ``row_no`` order; time gaps are ignored.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermocline.operators.joins import join_per_key
@@ -46,7 +46,7 @@ def smoothed_series(readings: DataFrame) -> DataFrame:
 
 
 def immersion_flags(
-    smoothed: DataFrame, max_water_c: float = MAX_WATER_C, max_cooling_c: float = MAX_COOLING_C
+    smoothed: DataFrame, max_water_c: float | Column = MAX_WATER_C, max_cooling_c: float | Column = MAX_COOLING_C
 ) -> DataFrame:
     """Add ``too_warm``, ``cooling_fast`` and ``is_pre`` (still out of the water)."""
     too_warm = F.coalesce(F.col("temp_c_raw") > max_water_c, F.lit(False))
@@ -70,6 +70,11 @@ def latch_state(flags: DataFrame, key_bound: int | None = None) -> DataFrame:
     ).drop("_latch")
 
 
-def deployment_states(readings: DataFrame, key_bound: int | None = None) -> DataFrame:
+def deployment_states(
+    readings: DataFrame,
+    key_bound: int | None = None,
+    max_water_c: float | Column = MAX_WATER_C,
+    max_cooling_c: float | Column = MAX_COOLING_C,
+) -> DataFrame:
     """Readings with smoothing, flags and the latched state."""
-    return latch_state(immersion_flags(smoothed_series(readings)), key_bound)
+    return latch_state(immersion_flags(smoothed_series(readings), max_water_c, max_cooling_c), key_bound)

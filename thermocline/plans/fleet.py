@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DoubleType,
@@ -29,6 +29,7 @@ from thermocline.operators.series import deployment_states
 from thermocline.operators.sites import site_hits
 from thermocline.operators.visits import merge_runs, on_site_runs, ordered_fixes
 from thermocline.session import materialize
+from thermocline.settings import Settings
 from thermocline.sources.readings import clean_readings
 from thermocline.sources.reference import accepted_samples
 from thermocline.sources.tables import Tables
@@ -66,9 +67,17 @@ PROCESSED_SCHEMA = StructType(
 class Fleet:
     """Lazy plans over the raw tables in ``folder``."""
 
-    def __init__(self, spark: SparkSession, folder: str, tables: Tables | None = None):
+    def __init__(
+        self, spark: SparkSession, folder: str, tables: Tables | None = None, settings: Settings | None = None
+    ):
         self.spark = spark
         self.tables = tables or Tables(spark, folder)
+        self.settings = settings or Settings()
+
+    def setting(self, name: str, rows: DataFrame) -> Column:
+        """A setting for each of ``rows``: its own where there is one, else the fleet's."""
+        value = F.lit(getattr(self.settings, name))
+        return F.coalesce(F.col(name), value) if name in rows.columns else value
 
     # -- dimension bounds ------------------------------------------------
     @cached_property
@@ -101,17 +110,23 @@ class Fleet:
         """Calibration pairs, materialised once: counts, statistics, medians and
         diagnostics all read them, and each read would otherwise redo the
         reference minute means."""
-        return materialize(cal.calibration_pairs(self.tank, self.minute_means))
+        pairs = cal.calibration_pairs(self.tank, self.minute_means)
+        runs = self.tables.calibration_runs
+        if "warmup_rows" in runs.columns:
+            pairs = join_per_key(pairs, runs.select("cal_run_id", "warmup_rows"), "cal_run_id", "left", self.run_bound)
+        return materialize(pairs)
 
     @cached_property
     def equilibrated(self) -> DataFrame:
-        return cal.equilibrated_pairs(self.pairs)
+        return cal.equilibrated_pairs(self.pairs, self.setting("warmup_rows", self.pairs))
 
     @cached_property
     def offsets(self) -> DataFrame:
         """One row per calibration run, materialised: joined onto readings and
         read again by summaries."""
-        return materialize(cal.calibration_offsets(self.tables.calibration_runs, self.pairs))
+        skip = self.setting("warmup_rows", self.pairs)
+        runs = self.tables.calibration_runs
+        return materialize(cal.calibration_offsets(runs, self.pairs, skip, self.settings.reference_accuracy_c))
 
     # -- deployments -----------------------------------------------------
     @cached_property
@@ -122,7 +137,11 @@ class Fleet:
 
     @cached_property
     def states(self) -> DataFrame:
-        return deployment_states(self.readings, self.deployment_bound)
+        return self.with_state(self.readings)
+
+    def with_state(self, readings: DataFrame) -> DataFrame:
+        limits = [self.setting(name, readings) for name in ("max_water_c", "max_cooling_c")]
+        return deployment_states(readings, self.deployment_bound, *limits)
 
     @cached_property
     def fixes(self) -> DataFrame:
@@ -149,7 +168,7 @@ class Fleet:
         than once (numbering, first-visit flags, interval joins); keeping them
         avoids recomputing the whole run-detection plan for each reader.
         """
-        return materialize(merge_runs(self.runs))
+        return materialize(merge_runs(self.runs, self.settings.merge_gap_minutes))
 
     def calibrated(self, readings: DataFrame) -> DataFrame:
         """Add ``applied_offset_c`` and ``temp_c_calibrated`` (unrounded sum)."""

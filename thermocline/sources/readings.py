@@ -18,6 +18,8 @@ READING_COLUMNS = ["deployment_id", "row_no", "reading_id", "datetime_utc", "tem
 # Readings are sliced into ordered parts of this many row numbers.
 ROWS_PER_SLICE = 1 << 20
 SLICE_COLUMN = "row_slice"
+# Limits that a deployment can have of its own.
+OWN_LIMITS = ["max_water_c", "max_cooling_c"]
 
 
 def row_slice() -> Column:
@@ -56,7 +58,8 @@ def clean_readings(
     """Complete readings of known deployments, one per row number, in UTC.
 
     Adds the deployment's ``platform_id``, ``cal_run_id`` and
-    ``sampling_interval_ms`` so later steps need no second lookup, and the
+    ``sampling_interval_ms`` (and its own limits, if the table has any) so later
+    steps need no second lookup, and the
     row's ordered slice ``row_slice``. Rows are hash-partitioned once by
     ``(deployment_id, row_slice)``: repeats collapse inside that partitioning
     and the ordered passes over slices reuse it, so the readings are shuffled
@@ -70,8 +73,9 @@ def clean_readings(
     unique = collapse_repeats(
         complete, ["deployment_id", SLICE_COLUMN, "row_no"], "reading_id", ["local_time", "temp_c"]
     )
+    own = [name for name in OWN_LIMITS if name in deployments.columns]
     dep = deployments.select(
-        "deployment_id", "utc_offset_hours", "platform_id", "cal_run_id", "sampling_interval_ms"
+        "deployment_id", "utc_offset_hours", "platform_id", "cal_run_id", "sampling_interval_ms", *own
     )
     return join_per_key(unique, dep, "deployment_id", "inner", key_bound).select(
         "deployment_id",
@@ -83,6 +87,7 @@ def clean_readings(
         "platform_id",
         "cal_run_id",
         "sampling_interval_ms",
+        *own,
     )
 
 

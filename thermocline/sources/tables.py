@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
     DoubleType,
     IntegerType,
     LongType,
@@ -85,6 +87,43 @@ SCHEMAS: dict[str, StructType] = {
 }
 
 
+# Tables that single jobs read.
+SINGLE_JOB_SCHEMAS: dict[str, StructType] = {
+    "site_periods": _schema(
+        ("period_id", LongType()),
+        ("site_code", StringType()),
+        ("valid_from_utc", TimestampType()),
+        ("valid_to_utc", TimestampType()),
+        ("lat_deg", DoubleType()),
+        ("lon_deg", DoubleType()),
+        ("radius_km", DoubleType()),
+    ),
+    "surveys": _schema(
+        ("survey_id", LongType()),
+        ("dataset_title", StringType()),
+        (
+            "instrument",
+            _schema(("model", StringType()), ("serial_number", StringType()), ("manufacturer", StringType())),
+        ),
+        ("licence", StringType()),
+        ("creators", ArrayType(_schema(("name", StringType()), ("affiliation", StringType())))),
+        ("deployment_offset_hours", IntegerType()),
+        ("calibration_offset_hours", IntegerType()),
+        ("warmup_rows", IntegerType()),
+        ("max_water_c", DoubleType()),
+        ("max_cooling_c", DoubleType()),
+        ("reference_accuracy_c", DoubleType()),
+    ),
+    "survey_files": _schema(
+        ("file_id", LongType()),
+        ("survey_id", LongType()),
+        ("kind", StringType()),
+        ("path", StringType()),
+        ("content", BinaryType()),
+    ),
+}
+
+
 class Tables:
     """Reader of the raw tables kept as ``<name>.parquet`` under one folder."""
 
@@ -96,7 +135,8 @@ class Tables:
         return f"{self.folder}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        schema = SCHEMAS.get(name) or SINGLE_JOB_SCHEMAS[name]
+        return self.spark.read.schema(schema).parquet(self.path(name))
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:

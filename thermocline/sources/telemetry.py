@@ -44,7 +44,7 @@ def clean_fixes(raw: DataFrame) -> DataFrame:
     return (
         with_fix_checks(raw)
         .filter(F.col("reason").isNull())
-        .dropDuplicates(["message_id"])
+        .dropDuplicates(["platform_id", "message_id"])
         .select(
             "message_id",
             "platform_id",

@@ -37,6 +37,7 @@ SHEET = "Data"
 WORKBOOK_SCHEMA = StructType(
     [
         StructField("path", StringType()),
+        StructField("line", LongType()),
         StructField("row_no", LongType()),
         StructField("local_time", TimestampNTZType()),
         StructField("temp_c", DoubleType()),
@@ -88,13 +89,13 @@ def _cell_value(cell: ElementTree.Element, strings: list[str]):
     return float(v.text)
 
 
-def _to_time(value) -> pd.Timestamp | None:
-    if value is None or value == "":
-        return None
-    if isinstance(value, float):
-        return _SERIAL_EPOCH + pd.Timedelta(milliseconds=round(value * 86_400_000))
-    parsed = pd.to_datetime(value, errors="coerce")
-    return None if pd.isna(parsed) else parsed
+def _to_times(values: list, resolution_ms: int) -> pd.Series:
+    serial = pd.Series([v if isinstance(v, float) else None for v in values], dtype="float64")
+    text = pd.Series([v if isinstance(v, str) else None for v in values], dtype="object")
+    ms = (serial * (86_400_000 / resolution_ms)).round() * resolution_ms
+    times = _SERIAL_EPOCH + pd.to_timedelta(ms, unit="ms", errors="coerce")
+    parsed = pd.to_datetime(text, errors="coerce", format="mixed")
+    return times.astype("datetime64[ns]").fillna(parsed.astype("datetime64[ns]"))
 
 
 def _to_number(value) -> float | None:
@@ -106,8 +107,11 @@ def _to_number(value) -> float | None:
         return None
 
 
-def decode_workbook(path: str, content: bytes, sheet: str = SHEET) -> pd.DataFrame:
-    """Rows of one workbook's sheet: ``path, row_no, local_time, temp_c``."""
+def decode_workbook(path: str, content: bytes, sheet: str = SHEET, resolution_ms: int = 1) -> pd.DataFrame:
+    """Rows of one workbook's sheet: ``path, line, row_no, local_time, temp_c``.
+
+    ``line`` is the row of the sheet. Serial date-times are rounded to ``resolution_ms``.
+    """
     with zipfile.ZipFile(io.BytesIO(content)) as book:
         strings = _shared_strings(book)
         rows = []
@@ -123,10 +127,11 @@ def decode_workbook(path: str, content: bytes, sheet: str = SHEET) -> pd.DataFra
     return pd.DataFrame(
         {
             "path": [path] * len(body),
+            "line": pd.Series([r[0] for r in body], dtype="int64"),
             "row_no": pd.array(
                 [int(n) if n is not None else r[0] - 1 for n, r in zip(number, body)], dtype="Int64"
             ),
-            "local_time": pd.Series([_to_time(r[2]) for r in body], dtype="datetime64[ns]"),
+            "local_time": _to_times([r[2] for r in body], resolution_ms),
             "temp_c": pd.array([_to_number(r[3]) for r in body], dtype="Float64"),
         }
     )
