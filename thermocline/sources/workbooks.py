@@ -47,6 +47,8 @@ _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 _PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 _SERIAL_EPOCH = pd.Timestamp("1899-12-30")
+# Two centuries; numbers beyond that are no times.
+_LONGEST_MS = 200 * 366 * 86_400_000
 
 
 def _column_index(ref: str) -> int:
@@ -93,7 +95,8 @@ def _to_times(values: list, resolution_ms: int) -> pd.Series:
     serial = pd.Series([v if isinstance(v, float) else None for v in values], dtype="float64")
     text = pd.Series([v if isinstance(v, str) else None for v in values], dtype="object")
     ms = (serial * (86_400_000 / resolution_ms)).round() * resolution_ms
-    times = _SERIAL_EPOCH + pd.to_timedelta(ms, unit="ms", errors="coerce")
+    ms = ms.where(ms.abs() < _LONGEST_MS)
+    times = _SERIAL_EPOCH + pd.Series(ms.fillna(0).astype("int64").astype("timedelta64[ms]")).where(ms.notna())
     parsed = pd.to_datetime(text, errors="coerce", format="mixed")
     return times.astype("datetime64[ns]").fillna(parsed.astype("datetime64[ns]"))
 
