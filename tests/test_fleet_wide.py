@@ -6,12 +6,15 @@ import io
 import json
 import math
 from datetime import timedelta
+from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
 import pytest
 
 from thermocline.plans import comparison, deployments, quality_flags, stations, surveys, telemetry
+from thermocline.plans.fleet import Fleet
+from thermocline.settings import Settings
 from thermocline.sources.workbooks import decode_workbook
 
 
@@ -221,3 +224,26 @@ def test_surveys(spark, odd_tables_dir):
 def test_unreadable_files_are_listed(spark, odd_tables_dir):
     _, rows = surveys.survey_fleet(spark, odd_tables_dir)
     assert [r.kind for r in rows.unreadable.collect()] == ["calibration"]
+
+
+def test_settings_of_a_fleet(spark):
+    # Made-up readings of one logger that goes from a warm deck into water of 20 degrees.
+    values = [26.0, 26.0, 26.0, 20.0, 20.0, 20.0, 20.0, 20.0]
+    rows = [(k, 1, k, timedelta(minutes=k), v) for k, v in enumerate(values)]
+    readings = spark.createDataFrame(
+        rows, "reading_id long, deployment_id long, row_no long, passed interval day to second, temp_c double"
+    ).selectExpr("*", "timestamp_ntz'2024-01-01' + passed as local_time")
+    known = spark.sql(
+        "select 1L as deployment_id, 1L as platform_id, 1L as cal_run_id, 0 as utc_offset_hours, 60000 as sampling_interval_ms"
+    )
+
+    def first_in_water(deployments, **settings):
+        tables = SimpleNamespace(logger_readings=readings, deployments=deployments)
+        states = Fleet(spark, "", tables, Settings(**settings)).states.filter("deployment_state = 'in_water'")
+        return states.agg({"row_no": "min"}).first()[0]
+
+    # The smoothed series still falls up to the sixth row.
+    assert first_in_water(known) is None
+    assert first_in_water(known, max_water_c=21.0) == 6
+    assert first_in_water(known, max_water_c=21.0, max_cooling_c=5.0) == 3
+    assert first_in_water(known.selectExpr("*", "21D as max_water_c", "null as max_cooling_c")) == 6

@@ -13,17 +13,21 @@ reads the raw tables under ``--tables`` and writes under ``--out``:
 * ``visits/``: merged site visits by platform;
 * ``csv/``, ``geojson/``, ``collections/``, ``metadata/``: the published files,
   one folder per deployment.
+
+Settings such as ``--max-water-c 21`` hold for the whole fleet.
 """
 
 from __future__ import annotations
 
 import argparse
+from dataclasses import fields
 
 from pyspark.sql import SparkSession
 
 from thermocline.plans.fleet import Fleet
 from thermocline.plans.incremental import process_fleet, read_processed, upsert_calibration
 from thermocline.plans.summaries import deployment_summary
+from thermocline.settings import Settings
 from thermocline.sinks import files
 from thermocline.sinks.tables import write_table
 from thermocline.sources.readings import READING_COLUMNS, quarantined_readings
@@ -44,12 +48,12 @@ def ingest(spark: SparkSession, tables_dir: str, out: str) -> None:
     write_table(rejected_fixes(raw.position_fixes), clean, "fixes_quarantine")
 
 
-def publish(spark: SparkSession, tables_dir: str, out: str) -> None:
+def publish(spark: SparkSession, tables_dir: str, out: str, settings: Settings = Settings()) -> None:
     """Calibration table, processed table, visits and the published files."""
     root = out.rstrip("/")
-    fleet = Fleet(spark, tables_dir)
+    fleet = Fleet(spark, tables_dir, settings=settings)
     upsert_calibration(spark, f"{root}/calibration", fleet.offsets)
-    process_fleet(spark, tables_dir, f"{root}/processed", f"{root}/_progress")
+    process_fleet(spark, tables_dir, f"{root}/processed", f"{root}/_progress", settings=settings)
     write_table(fleet.visits, root, "visits")
     processed = read_processed(spark, f"{root}/processed")
     files.write_processed_csv(processed, f"{root}/csv")
@@ -64,12 +68,16 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--tables", required=True, help="folder of <table>.parquet inputs")
     parser.add_argument("--out", required=True, help="output folder (shared storage)")
     parser.add_argument("--checkpoint-dir", help="shared folder if the cluster names none")
+    for field in fields(Settings):
+        option = "--" + field.name.replace("_", "-")
+        parser.add_argument(option, type=type(field.default), default=field.default, help="default: %(default)s")
     args = parser.parse_args(argv)
     from thermocline.session import build_session
 
     spark = build_session(checkpoint_dir=args.checkpoint_dir)
     ingest(spark, args.tables, args.out)
-    publish(spark, args.tables, args.out)
+    settings = Settings(**{field.name: getattr(args, field.name) for field in fields(Settings)})
+    publish(spark, args.tables, args.out, settings)
 
 
 if __name__ == "__main__":
