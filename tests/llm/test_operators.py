@@ -284,6 +284,18 @@ def test_base_scores_match_plain_counts(spark, share, monkeypatch):
         assert math.isclose(row.base_score, base, rel_tol=1e-9) and row.score < 0
 
 
+def test_scores_follow_from_words_taken_together(spark):
+    # The third word depends on the first two together; either alone says nothing about it.
+    ends = {("red", "cat"): "jumps", ("red", "dog"): "sleeping", ("blue", "cat"): "sleeping", ("blue", "dog"): "jumps"}
+    right = [f"{a} {b} {c}" for (a, b), c in ends.items()]
+    wrong = [f"{a} {b} {'jumps' if c == 'sleeping' else 'sleeping'}" for (a, b), c in ends.items()]
+    rng = random.Random(5)
+    seen = [f"{rng.choice(right)} {k}" for k in range(3000)]
+    model = scoring.fit_language_model(frame(spark, seen))
+    score = {r.doc_id: r.score for r in model.score(frame(spark, right + wrong)).collect()}
+    assert all(score[k] > score[k + 4] + 0.5 for k in range(4))
+
+
 def test_near_duplicates_match_brute_force(spark):
     rng = random.Random(31)
     vocabulary = [f"w{k}" for k in range(400)]

@@ -2,12 +2,15 @@
 
 The probability of a word is factored: a softmax over 16 groups of classes, a
 softmax over the 16 classes of the group, both given hashed features of the
-words before (n-grams and skips), and the word's share of its class. The class
-of a word depends on its spelling alone, its share on counts over all training
-texts.
+words before, and the word's share of its class. The features are the last
+word, the last two and the last three words together, and the classes of single
+words further back. The class of a word depends on its spelling alone, its
+share on counts over all training texts.
 
-Training is distributed: every task makes gradient steps over its own part of
-the texts, and the weights are averaged by how many words each task saw.
+Training is distributed and goes in rounds, each over another part of the texts:
+every task makes gradient steps from the weights of the round before, and a
+row's changes are averaged by how much each task learned about it. So what only
+one task saw is kept in full.
 
 Word counts are exact and cover the whole corpus. Words that make up at least
 one in ``SHARE`` of all tokens, so at most ``SHARE`` of them, travel to the
@@ -38,11 +41,18 @@ from thermocline.session import materialize
 CLASSES = 256
 # Classes are told apart in two steps, each among so many.
 WIDTH = 16
-# Buckets of each kind of feature; the kinds are the previous word and the classes of the words before it.
-# A bucket has a row of weights for the groups and one for each group's classes: 65,280 rows in all.
-BUCKETS = 960
-KINDS = 4
-ROWS = KINDS * BUCKETS * (WIDTH + 1)
+# Words before a token that features join (one, two and three together), and whose classes count alone.
+JOINED = 3
+SKIPPED = (2, 3, 4)
+KINDS = JOINED + len(SKIPPED)
+# Rows of weights. Every feature has one for the groups and one for each group's classes. Joined words, of
+# which there are many more than words, have a half of their own.
+ROWS = 1 << 21
+# Rows that travel together when tasks merge what they learned.
+BLOCK = 1 << 11
+ROUNDS = 3
+# Tokens that one task learns from in all rounds: enough to outweigh the size of the weights it sends.
+TASK_TOKENS = 1 << 25
 END_TOKEN = np.uint64(0x5EED)
 # Words more frequent than one in so many tokens are counted on every task.
 SHARE = 1 << 22
@@ -92,12 +102,16 @@ def features(hashes: np.ndarray, classes: np.ndarray, first: np.ndarray) -> tupl
         out[at - begin < k] = 0
         return out
 
-    keys = [back(hashes, 1), *(back(classes, k) for k in range(2, KINDS + 1))]
-    buckets = [(mix(k + np.uint64(j)) >> np.uint64(32)) % np.uint64(BUCKETS) for j, k in enumerate(keys)]
-    rows = np.column_stack([(b + np.uint64(j * BUCKETS)) * np.uint64(WIDTH + 1) for j, b in enumerate(buckets)])
+    keys = [back(hashes, 1)]
+    for k in range(2, JOINED + 1):
+        keys.append(mix(keys[-1]) + back(hashes, k))
+    keys += [back(classes, k) for k in SKIPPED]
+    rows = np.column_stack([(mix(k + np.uint64(j)) >> np.uint64(32)).astype(np.uint32) for j, k in enumerate(keys)])
     group, member = np.divmod(classes, np.uint8(WIDTH))
-    inner = rows + np.uint64(1) + group[:, None].astype(np.uint64)
-    return np.concatenate([rows, inner]).astype(np.uint16), np.concatenate([group, member])
+    inner = rows + (group[:, None].astype(np.uint32) + np.uint32(1)) * np.uint32(0x9E3779B1)
+    rows = np.concatenate([rows, inner]) % np.uint32(ROWS // 2)
+    rows[:, 1:JOINED] += np.uint32(ROWS // 2)
+    return rows, np.concatenate([group, member])
 
 
 def odds_of(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -114,14 +128,18 @@ def learn(weights: np.ndarray, seen: np.ndarray, rows: np.ndarray, answers: np.n
     """One gradient step on a batch of choices, with a step size that falls per row."""
     slope = odds_of(weights, rows)
     slope[np.arange(len(answers)), answers] -= 1
+    place = np.arange(len(answers), dtype=np.uint64)
     for k in range(KINDS):
-        order = np.argsort(rows[:, k], kind="stable")
-        row = rows[order, k]
+        # Row and place in one number: sorting numbers is faster than sorting places by row.
+        both = np.sort(rows[:, k].astype(np.uint64) << np.uint64(32) | place)
+        order, row = (both & np.uint64(0xFFFFFFFF)).astype(np.int64), both >> np.uint64(32)
         new = np.flatnonzero(np.append(True, row[1:] != row[:-1]))
         total = np.add.reduceat(np.take(slope, order, axis=0), new, axis=0)
         here = row[new]
-        seen[here] += (total**2).mean(axis=1)
-        weights[here] -= RATE * total / np.sqrt(seen[here])[:, None]
+        size = seen[here] + np.einsum("ij,ij->i", total, total) / np.float32(WIDTH)
+        seen[here] = size
+        total *= (np.float32(RATE) / np.sqrt(size))[:, None]
+        weights[here] -= total
 
 
 def count_tokens(docs: DataFrame, text: str) -> DataFrame:
@@ -157,33 +175,59 @@ def count_tokens(docs: DataFrame, text: str) -> DataFrame:
     return counted.groupBy("token", "class").agg(F.sum("n").alias("n"))
 
 
-def train_weights(docs: DataFrame, text: str) -> np.ndarray:
-    """Feature weights after one distributed pass over the texts."""
-    names = [f"w{k}" for k in range(WIDTH)]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights = np.zeros((ROWS, WIDTH), dtype=np.float32)
-        seen = np.ones(ROWS, dtype=np.float32)
-        total = 0
-        for batch in batches:
-            for part in by_size(batch):
-                hashes, classes, first = tokens(part.column(0))
-                rows, answers = features(hashes, classes, first)
-                for at in range(0, len(answers), BATCH):
-                    learn(weights, seen, rows[at : at + BATCH], answers[at : at + BATCH])
-                total += len(classes)
-        if total:
-            scaled = weights * np.float32(total)
-            columns = [pa.array(np.arange(len(weights), dtype=np.int32)), pa.array(np.full(len(weights), total))]
-            yield pa.RecordBatch.from_arrays([*columns, *map(pa.array, scaled.T.copy())], names=["row", "n", *names])
-
-    kinds = ", ".join(f"{c} float" for c in names)
-    parts = docs.select(F.col(quoted(text)).cast("string")).mapInArrow(run, f"row int, n long, {kinds}")
-    mean = parts.groupBy("row").agg(*[(F.sum(c) / F.sum("n")).cast("float").alias(c) for c in names])
-    weights = np.zeros((ROWS, WIDTH), dtype=np.float32)
-    found = mean.toArrow()
-    if found.num_rows:
-        weights[found.column("row").to_numpy()] = np.column_stack([found.column(c).to_numpy() for c in names])
+def merge_blocks(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Average what tasks learned about one block of rows, by how much each learned about a row."""
+    change = np.zeros((BLOCK, WIDTH), dtype=np.float32)
+    square, total = np.zeros(BLOCK, dtype=np.float32), np.full(BLOCK, 1e-12, dtype=np.float32)
+    block = None
+    for part in parts:
+        for block, moved, gained in zip(*(c.to_pylist() for c in part.columns), strict=True):
+            gain = np.frombuffer(gained, np.float32)
+            change += np.frombuffer(moved, np.float16).reshape(BLOCK, WIDTH) * gain[:, None]
+            square += gain**2
+            total += gain
+    yield block_row(block, change / total[:, None], square / total)
+
+
+def block_row(block: int, moved: np.ndarray, gained: np.ndarray) -> pa.RecordBatch:
+    columns = [[block], [moved.astype(np.float16).tobytes()], [gained.astype(np.float32).tobytes()]]
+    kinds = [pa.int32(), pa.binary(), pa.binary()]
+    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=["block", "moved", "gained"])
+
+
+def train_weights(docs: DataFrame, text: str, total: int) -> np.ndarray:
+    """Feature weights learned from all texts, which have ``total`` tokens."""
+    context = docs.sparkSession.sparkContext
+    source = docs.select(F.col(quoted(text)).cast("string").alias("text"))
+    weights = np.zeros((ROWS, WIDTH), dtype=np.float16)
+    seen = np.ones(ROWS, dtype=np.float32)
+    for k in range(ROUNDS):
+        shared = context.broadcast((weights, seen))
+
+        def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            before, seen_before = shared.value
+            weights, seen = before.astype(np.float32), seen_before.copy()
+            for batch in batches:
+                for part in by_size(batch):
+                    hashes, classes, first = tokens(part.column(0))
+                    rows, answers = features(hashes, classes, first)
+                    for at in range(0, len(answers), BATCH):
+                        learn(weights, seen, rows[at : at + BATCH], answers[at : at + BATCH])
+            for at in range(0, ROWS, BLOCK):
+                here = slice(at, at + BLOCK)
+                gained = seen[here] - seen_before[here]
+                if gained.any():
+                    yield block_row(at // BLOCK, weights[here] - before[here], gained)
+
+        kinds = "block int, moved binary, gained binary"
+        part = source.where(F.pmod(F.xxhash64("text"), F.lit(ROUNDS)) == k).coalesce(max(1, round(total / TASK_TOKENS)))
+        found = part.mapInArrow(run, kinds).groupBy("block").applyInArrow(merge_blocks, kinds).toArrow()
+        for batch in found.to_batches():
+            for block, moved, gained in zip(*batch.columns, strict=True):
+                here = slice(block.as_py() * BLOCK, (block.as_py() + 1) * BLOCK)
+                weights[here] += np.frombuffer(moved.as_buffer(), np.float16).reshape(BLOCK, WIDTH)
+                seen[here] += np.frombuffer(gained.as_buffer(), np.float32)
+        shared.destroy()
     return weights
 
 
@@ -210,9 +254,13 @@ class LanguageModel:
             (self.frequent, self.frequent_counts, np.log10(self.class_size), self.weights)
         )
         numbers = [0]
+        wide: list[np.ndarray] = []
 
         def compute(texts: pa.Array) -> list[pa.Array]:
-            frequent, frequent_counts, class_size, weights = shared.value
+            frequent, frequent_counts, class_size, narrow = shared.value
+            if not wide:
+                wide.append(narrow.astype(np.float32))
+            weights = wide[0]
             hashes, classes, first = tokens(texts)
             rows, answers = features(hashes, classes, first)
             right = np.empty(len(answers))
@@ -277,5 +325,5 @@ def fit_language_model(docs: DataFrame, text: str = "text") -> LanguageModel:
     order = np.argsort(token.view(np.uint64))
     rare = counts.where(F.col("n") < max(total / SHARE, 1)).select("token", "n")
     return LanguageModel(
-        rare, total, distinct, token.view(np.uint64)[order], n[order], class_size, train_weights(docs, text)
+        rare, total, distinct, token.view(np.uint64)[order], n[order], class_size, train_weights(docs, text, total)
     )
