@@ -134,6 +134,9 @@ def test_quality_of_unseen_texts(spark):
         ("<div hidden>no</div>yes<script>if (a</b>) {}</script><p style='display: none'>no", "yes"),
         ("<pre>a\n  b</pre>", "a\n  b"),
         ("<div>" * 5000 + "deep", "deep"),
+        ("<head><title>T</title><p>Hello", "Hello"),
+        ("<head> <meta charset=utf-8>Hello", "Hello"),
+        ("<table><colgroup><col><tr><td>x</table>", "x"),
     ],
 )
 def test_pages_are_laid_out(markup, text):

@@ -57,6 +57,11 @@ IMPLIED_ENDS = {
     "option": ({"option"}, {"select"}),
     "body": ({"head"}, set()),
 }
+# These end at the first text or opening tag that cannot stand in them.
+ONLY_HOLD = {
+    "head": frozenset("base basefont bgsound link meta noframes noscript script style template title".split()),
+    "colgroup": frozenset(("col", "template")),
+}
 # An end tag does not reach beyond these.
 SCOPES = frozenset("table td th caption".split())
 END_BARRIERS = {
@@ -119,6 +124,8 @@ def parse(markup: str) -> Element:
         to = less if token else less + 1 if less >= 0 else size
         if to > at:
             text = markup[at:to]
+            if stack[-1].tag in ONLY_HOLD and not text.isspace():
+                close((stack[-1].tag,), ())
             stack[-1].children.append(unescape(text) if "&" in text else text)
         at = token.end() if token else to
         if not token or not token["tag"]:
@@ -132,6 +139,8 @@ def parse(markup: str) -> Element:
             continue
         if tag == "html":
             continue
+        if tag not in ONLY_HOLD.get(stack[-1].tag, (tag,)):
+            close((stack[-1].tag,), ())
         if tag in BLOCKS:
             close(("p",), SCOPES)
         if tag in IMPLIED_ENDS:
