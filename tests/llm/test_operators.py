@@ -137,6 +137,12 @@ def test_quality_of_unseen_texts(spark):
         ("<head><title>T</title><p>Hello", "Hello"),
         ("<head> <meta charset=utf-8>Hello", "Hello"),
         ("<table><colgroup><col><tr><td>x</table>", "x"),
+        ("<p class='nav hidden md:flex'>a<p title='The hidden valley'>b<p aria-hidden=true>c", "a\n\nb\n\nc"),
+        ("<p data-x='style=display:none'>a<p HIDDEN>b<p style=\"color:red; Display : none\">c", "a"),
+        ("<math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>tex</annotation></math>", "x=2"),
+        ("<svg><title>no</title><path d='M0'/><text>one</text><text>two</text></svg> after", "one\ntwo\nafter"),
+        ("<select><option>a<option selected>b</select> <textarea>c &lt; d</textarea>", "b c < d"),
+        ("<select multiple><option>a<option>b</select>", "a\nb"),
     ],
 )
 def test_pages_are_laid_out(markup, text):

@@ -28,9 +28,11 @@ from thermocline.llm.words import map_texts
 
 # Elements that print nothing.
 INVISIBLE = frozenset(
-    "head title style script template noscript iframe object svg math datalist audio video canvas select textarea"
-    " colgroup".split()
+    "head title style script template noscript iframe object datalist audio video canvas colgroup".split()
 )
+# Elements of drawings and formulas that print nothing; a drawing shows text only inside the second set.
+FOREIGN_INVISIBLE = frozenset("defs desc metadata symbol annotation annotation-xml".split())
+DRAWN = ("text", "foreignobject")
 # Elements whose content is text up to their own end tag.
 RAW = frozenset("script style textarea title iframe noscript".split())
 RAW_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*+>?", re.I) for tag in RAW}
@@ -73,10 +75,9 @@ TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*+>?|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*+)(?P<attrs>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+'|[\"'])*+)>?",
     re.S,
 )
-HIDDEN = re.compile(
-    r"(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*[\"']?true|style\s*=\s*(?:\"[^\"]*|'[^']*)(?:display\s*:\s*none|visibility\s*:\s*hidden)",
-    re.I,
-)
+ATTRIBUTE = re.compile(r"([^\s/>=][^\s/>=]*+)(?:\s*+=\s*+(?:\"([^\"]*+)\"?|'([^']*+)'?|([^\s>\"'][^\s>]*+)))?")
+# Attributes without these words hide nothing.
+MAY_HIDE = re.compile("hidden|style", re.I)
 # Widest padding of a table column; longer cells are printed whole, unaligned.
 MAX_WIDTH = 40
 # A table inside so many others is laid out as a plain block.
@@ -85,13 +86,34 @@ MAX_NESTED_TABLES = 12
 SPACE = re.compile(r"[\t\n\r\f][ \t\n\r\f]*+| [ \t\n\r\f]++")
 
 
+def attributes(attrs: str) -> dict[str, str]:
+    """Names and values of a tag's attributes; the first of a name counts."""
+    found: dict[str, str] = {}
+    for name, *values in ATTRIBUTE.findall(attrs):
+        found.setdefault(name.lower(), unescape("".join(values)))
+    return found
+
+
+def hides(attrs: str) -> bool:
+    """Whether a tag's attributes make its element invisible."""
+    named = attributes(attrs)
+    parts = (part.partition(":") for part in named.get("style", "").lower().split(";"))
+    style = {name.strip(): value.replace("!important", "").strip() for name, _, value in parts}
+    # A stated display overrides the attribute.
+    display = style.get("display") or ("none" if "hidden" in named else "")
+    return display == "none" or style.get("visibility") == "hidden"
+
+
 class Element:
-    __slots__ = ("tag", "hidden", "start", "children")
+    __slots__ = ("tag", "attrs", "hidden", "own_line", "start", "children")
 
     def __init__(self, tag: str, attrs: str = ""):
         self.tag = tag
-        self.hidden = tag in INVISIBLE or (bool(attrs) and HIDDEN.search(attrs) is not None)
-        found = re.search(r"start\s*=\s*[\"']?(-?\d{1,9})", attrs) if tag == "ol" and attrs else None
+        self.attrs = attrs
+        self.hidden = tag in INVISIBLE or (bool(attrs) and MAY_HIDE.search(attrs) is not None and hides(attrs))
+        # Options and texts of drawings are no blocks of a page, but stand on lines of their own.
+        self.own_line = tag == "option"
+        found = re.match(r"\s*(-?\d{1,9})", attributes(attrs).get("start", "")) if tag == "ol" and attrs else None
         self.start = int(found[1]) if found else 1
         self.children: list[Element | str] = []
 
@@ -126,7 +148,8 @@ def parse(markup: str) -> Element:
             text = markup[at:to]
             if stack[-1].tag in ONLY_HOLD and not text.isspace():
                 close((stack[-1].tag,), ())
-            stack[-1].children.append(unescape(text) if "&" in text else text)
+            if not open_tags["svg"] or any(open_tags[tag] for tag in DRAWN):
+                stack[-1].children.append(unescape(text) if "&" in text else text)
         at = token.end() if token else to
         if not token or not token["tag"]:
             continue
@@ -149,8 +172,15 @@ def parse(markup: str) -> Element:
             tag = "div"
         element = Element(tag, token["attrs"])
         stack[-1].children.append(element)
+        if open_tags["svg"] or open_tags["math"] or tag in ("svg", "math"):
+            element.hidden |= tag in FOREIGN_INVISIBLE
+            element.own_line = tag == "text"
+            if token["attrs"].endswith("/") or token[0].endswith("/>"):
+                continue
         if tag in RAW:
             end = RAW_ENDS[tag].search(markup, at)
+            if tag == "textarea":
+                element.children.append(unescape(markup[at : end.start() if end else size]).removeprefix("\n"))
             at = end.end() if end else size
         elif tag not in VOID:
             stack.append(element)
@@ -209,6 +239,9 @@ class Page:
             if line:
                 if not self.line:
                     self.open_line()
+                elif self.space:
+                    self.line.append(" ")
+                self.space = False
                 self.line.append(line)
 
     def text(self) -> str:
@@ -216,6 +249,23 @@ class Page:
         return "\n".join(self.lines)
 
 
+def shown_options(select: Element) -> list[Element | str]:
+    """What a selection shows: all options of a list, else the chosen one."""
+    named = attributes(select.attrs)
+    if "multiple" in named or re.fullmatch(r"\s*0*([2-9]|[1-9]\d+)\s*", named.get("size", "")):
+        return select.children
+    options, todo = [], select.children[::-1]
+    while todo:
+        node = todo.pop()
+        if isinstance(node, Element) and not node.hidden:
+            if node.tag == "option":
+                options.append((node, attributes(node.attrs)))
+            else:
+                todo.extend(reversed(node.children))
+    chosen = [o for o, a in options if "selected" in a][-1:] or [o for o, a in options if "disabled" not in a][:1]
+    return chosen[0].children if chosen else []
+
+
 def render(root: Element) -> str:
     """All visible text of a tree, laid out in lines."""
     page = Page()
@@ -247,7 +297,7 @@ def render(root: Element) -> str:
             page.end_line(True)
         else:
             tag = node.tag
-            if tag in BLOCKS or tag in LISTS:
+            if tag in BLOCKS or tag in LISTS or node.own_line:
                 nested = tag in LISTS and bool(counters)
                 # A list item's first block goes on the bullet's line.
                 page.end_line(tag in SPACED and not nested and not page.bullet)
@@ -261,8 +311,9 @@ def render(root: Element) -> str:
                     counters[-1] = number + 1
             elif tag in ("dd", "blockquote"):
                 page.indent += "  "
-            inner = exact or tag == "pre"
-            todo.extend(("open", child, inner) for child in reversed(node.children))
+            inner = exact or tag in ("pre", "textarea")
+            children = shown_options(node) if tag == "select" else node.children
+            todo.extend(("open", child, inner) for child in reversed(children))
     return page.text()
 
 
