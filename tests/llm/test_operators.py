@@ -253,6 +253,17 @@ def test_words_that_give_an_address_away_are_masked(spark):
     assert [r.text for r in rows[8:]] == texts[8:]
 
 
+def test_copies_do_not_hide_a_revealing_name(spark):
+    # A made-up person whose name stands beside one address, in one text with very many copies.
+    rng = random.Random(3)
+    common = [f"word{chr(97 + k)}" for k in range(26)]
+    say = lambda n: " ".join(rng.choice(common) for _ in range(n))
+    texts = [f"{say(9)} Zorblatt zed@example.org {say(9)}" for _ in range(5)] + [say(20) for _ in range(200)]
+    texts += texts[:1] * 2000
+    rows = personal_data.remove_personal_data(frame(spark, texts)).collect()
+    assert not any("Zorblatt" in r.text for r in rows)
+
+
 def test_contamination_matches_brute_force(spark):
     vocabulary = list("abc")
     items = sentences(11, 12, vocabulary, 16) + ["a b a", "", None, "Zz"]

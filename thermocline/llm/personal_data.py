@@ -1,9 +1,9 @@
 """Finding and removing personal data, with built-in Spark SQL functions only.
 
 Addresses and numbers that identify someone (e-mail, IP, payment card, phone)
-are found by pattern. They are the protected entities. Words beside them can
-give them away even after they are masked: a name that always stands next to
-one address, for example. How strongly a word reveals an entity is estimated
+are found by pattern. They are the protected entities. Other words of a text can
+give them away even after they are masked: a name that always occurs with one
+address, for example, wherever in the text it stands. How strongly a word reveals an entity is estimated
 from the whole corpus as pointwise mutual information::
 
     disclosure = log(p(word | entity) / p(word)) / log(1 / p(entity))
@@ -11,8 +11,9 @@ from the whole corpus as pointwise mutual information::
 which is 1 for a word that occurs with the entity only, and 0 for one that
 occurs with it as often as by chance. In documents that mention the entity,
 words at or above one threshold are generalised, and at or above a second one
-removed. Copies of a passage count once, and a word must stand beside the
-entity in several different passages to count at all.
+removed. All probabilities are shares of the different texts, so copies count
+once. A word must occur with the entity in several different texts, and in more
+than chance would explain, to count at all.
 
 Defined results: a null text is empty and has no spans; spans of one kind never
 overlap, spans of different kinds may, and are masked together.
@@ -20,6 +21,8 @@ overlap, spans of different kinds may, and are masked together.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,11 +42,10 @@ KINDS = (*PATTERNS, "term")
 SIGNS = {"email": "@", "phone": "+"}
 SPANS = "array<struct<rank:int,start:int,end:int>>"
 
-# Words on each side of an entity that are looked at, and the characters that hold them.
-SIDE_WORDS = 5
-SIDE_CHARS = 120
-# Different passages in which a word must stand beside the entity.
-MIN_PASSAGES = 3
+# Different texts in which a word must occur with the entity.
+MIN_TEXTS = 3
+# A word of which so many occurrences would fall on the entity's texts by chance with a higher probability is none.
+CHANCE = 1e-4
 GENERALISE_AT = 0.7
 REMOVE_AT = 0.9
 
@@ -109,35 +111,40 @@ def value_of(text: Column, span: Column) -> Column:
     return F.substring(text, span["start"] + 1, span["end"] - span["start"])
 
 
-def words_beside(text: Column, span: Column) -> Column:
-    """Lower-cased words around a span; words cut off at the window's edge don't count."""
-    letters = F.lit(r"(?<!\p{L})\p{L}{2,}+")
-    left = F.greatest(span["start"] - SIDE_CHARS, F.lit(0))
-    before = F.regexp_extract_all(F.lower(F.substring(text, left + 1, span["start"] - left)), letters, F.lit(0))
-    after = F.regexp_extract_all(F.lower(F.substring(text, span["end"] + 1, F.lit(SIDE_CHARS))), letters, F.lit(0))
-    near = F.slice(F.reverse(before), 1, SIDE_WORDS)
-    return F.array_distinct(F.concat(near, F.slice(after, 1, SIDE_WORDS)))
+def words_of(text: Column) -> Column:
+    """Different lower-cased words of a text, of two letters or more."""
+    return F.filter(F.array_distinct(F.split(F.lower(text), r"[^\p{L}]++")), lambda w: F.length(w) > 1)
 
 
-def disclosures(mentions: DataFrame, texts: DataFrame, min_passages: int = MIN_PASSAGES) -> DataFrame:
+def disclosures(mentions: DataFrame, texts: DataFrame, min_texts: int = MIN_TEXTS) -> DataFrame:
     """How strongly each word reveals an entity: (entity, term, disclosure).
 
-    ``mentions`` has an ``entity`` and the words beside it (``terms``); ``texts``
-    is the corpus (``text``), in which the words are counted.
+    ``mentions`` has the ``text_hash``, ``entities`` and words (``terms``) of every
+    text with entities; ``texts`` is the corpus (``text``), in which words are counted.
     """
-    passages = mentions.select("entity", "terms").distinct()
-    of_entity = passages.groupBy("entity").agg(F.count("*").alias("n_entity")).where(F.col("n_entity") >= min_passages)
-    pairs = passages.select("entity", F.explode("terms").alias("term")).groupBy("entity", "term")
-    pairs = materialize(pairs.agg(F.count("*").alias("n_both")).where(F.col("n_both") >= min_passages))
-    terms = broadcast_if_small(pairs.select(F.col("term").alias("known")).distinct())
-    words = texts.select(F.explode(F.split(F.lower("text"), r"[^\p{L}]++")).alias("term")).where("term <> ''")
-    # Words that are no candidates are counted together, for the size of the corpus.
-    counted = words.join(terms, F.col("term") == F.col("known"), "left").groupBy("known")
-    counted = materialize(counted.agg(F.count("*").alias("n_term")))
-    size = counted.agg(F.sum("n_term")).first()[0] or 1
-    joined = pairs.join(of_entity, "entity").join(counted, F.col("term") == F.col("known"))
+    texts = texts.select(F.xxhash64("text").alias("text_hash"), "text")
+    copies = materialize(texts.groupBy("text_hash").agg(F.count("*").alias("n_copies")))
+    size = max(copies.count(), 1)
+    repeated = broadcast_if_small(copies.where("n_copies > 1"))
+
+    def weighed(rows: DataFrame) -> DataFrame:
+        """Every copy counts in part, all copies of a text together once."""
+        return rows.join(repeated, "text_hash", "left").withColumn("weight", 1 / F.coalesce("n_copies", F.lit(1)))
+
+    number = F.round(F.sum("weight"))
+    each = weighed(mentions).select("weight", "terms", F.explode("entities").alias("entity"))
+    of_entity = each.groupBy("entity").agg(number.alias("n_entity")).where(F.col("n_entity") >= min_texts)
+    of_entity = broadcast_if_small(of_entity)
+    pairs = each.join(of_entity, "entity").select("entity", "n_entity", "weight", F.explode("terms").alias("term"))
+    pairs = pairs.groupBy("entity", "n_entity", "term").agg(number.alias("n_both")).where(F.col("n_both") >= min_texts)
+    rarity = F.log(size / F.col("n_entity"))
+    pairs = materialize(pairs.where(F.col("n_both") * rarity >= -math.log(CHANCE)))
+    known = broadcast_if_small(pairs.select("term").distinct())
+    words = weighed(texts.select("text_hash", words_of(F.col("text")).alias("terms")))
+    words = words.select("weight", F.explode("terms").alias("term")).join(known, "term")
+    joined = pairs.join(words.groupBy("term").agg(number.alias("n_term")), "term")
     information = F.log(F.col("n_both") * size / (F.col("n_entity") * F.col("n_term")))
-    return joined.select("entity", "term", (information / F.log(size / F.col("n_entity"))).alias("disclosure"))
+    return joined.select("entity", "term", (information / rarity).alias("disclosure"))
 
 
 def find_personal_data(docs: DataFrame, text: str = "text", generalise_at: float = GENERALISE_AT) -> DataFrame:
@@ -153,27 +160,30 @@ def find_personal_data(docs: DataFrame, text: str = "text", generalise_at: float
     sources = docs.select(value.alias("text")).withColumn("spans", base_spans(F.col("text")))
     mentions = sources.where(F.size("spans") > 0).select(
         F.xxhash64("text").alias("text_hash"),
-        F.explode(
+        F.array_distinct(
             F.transform(
-                "spans",
-                lambda s: F.struct(
-                    F.concat(s["rank"].cast("string"), F.lit(":"), value_of(F.col("text"), s)).alias("entity"),
-                    words_beside(F.col("text"), s).alias("terms"),
-                ),
+                "spans", lambda s: F.concat(s["rank"].cast("string"), F.lit(":"), value_of(F.col("text"), s))
             )
-        ).alias("m"),
+        ).alias("entities"),
+        words_of(F.col("text")).alias("terms"),
     )
-    mentions = materialize(mentions.select("text_hash", "m.entity", "m.terms"))
+    mentions = materialize(mentions)
     revealing = disclosures(mentions, docs.select(value.alias("text"))).where(F.col("disclosure") >= generalise_at)
-    by_text = mentions.select("text_hash", "entity").distinct().join(revealing, "entity")
+    by_text = mentions.select("text_hash", F.explode("entities").alias("entity")).distinct().join(revealing, "entity")
     by_text = by_text.groupBy("text_hash", "term").agg(F.max("disclosure").alias("disclosure"))
     by_text = by_text.groupBy("text_hash").agg(F.map_from_entries(F.collect_list(F.struct("term", "disclosure"))).alias("terms"))
 
     rows = docs.select(*[F.col(quoted(c)) for c in names], value.alias("__text"), F.xxhash64(value).alias("text_hash"))
     rows = rows.join(broadcast_if_small(by_text), "text_hash", "left")
-    body, terms = F.col("__text"), F.col("terms")
+    rows = rows.withColumn("__base", base_spans(F.col("__text")))
+    body, terms, base = F.col("__text"), F.col("terms"), F.col("__base")
     listed = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join(F.map_keys(terms), "|"), F.lit(r")(?!\p{L})"))
-    found = F.when(terms.isNotNull(), matches(body, listed, KINDS.index("term"))).otherwise(F.array().cast(SPANS))
+    # Words inside an address are masked with it.
+    apart = F.filter(
+        matches(body, listed, KINDS.index("term")),
+        lambda t: ~F.exists(base, lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"])),
+    )
+    found = F.when(terms.isNotNull(), apart).otherwise(F.array().cast(SPANS))
 
     def described(span: Column) -> Column:
         strength = F.when(
@@ -182,7 +192,7 @@ def find_personal_data(docs: DataFrame, text: str = "text", generalise_at: float
         kind = F.element_at(F.array(*map(F.lit, KINDS)), span["rank"] + 1)
         return F.struct(kind.alias("kind"), span["start"], span["end"], strength.alias("disclosure"))
 
-    spans = F.transform(F.concat(base_spans(body), found), described)
+    spans = F.transform(F.concat(base, found), described)
     return rows.select(*[F.col(quoted(c)) for c in names], spans.alias("pii_spans"))
 
 
