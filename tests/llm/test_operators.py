@@ -264,6 +264,16 @@ def test_copies_do_not_hide_a_revealing_name(spark):
     assert not any("Zorblatt" in r.text for r in rows)
 
 
+def test_a_name_far_from_its_address_is_masked(spark):
+    # A made-up person, named in the heading of letters that end with an address.
+    rng = random.Random(4)
+    common = [f"word{chr(97 + k)}" for k in range(26)]
+    say = lambda n: " ".join(rng.choice(common) for _ in range(n))
+    texts = [f"Zorblatt {say(60)} zed@example.org" for _ in range(5)] + [say(40) for _ in range(200)]
+    rows = personal_data.remove_personal_data(frame(spark, texts)).collect()
+    assert not any("Zorblatt" in r.text for r in rows)
+
+
 def test_contamination_matches_brute_force(spark):
     vocabulary = list("abc")
     items = sentences(11, 12, vocabulary, 16) + ["a b a", "", None, "Zz"]
