@@ -1,7 +1,8 @@
 """The operators of this package applied to whole tables.
 
 Every function takes a session and a folder of Parquet tables (``documents``,
-``labels``, ``benchmark``, ``pages``) and returns one row per document or page.
+``labels``, ``benchmark``, ``pages``) and returns one row per document or page, or
+the strongest phrases of each language.
 Where a model is learned, a fixed part of the documents, told by a checksum of
 their id, is held out from learning and marked ``held_out``.
 """
@@ -11,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermocline.llm import decontamination, html, mixing, near_duplicates, personal_data, scoring
+from thermocline.llm import decontamination, html, licenses, mixing, near_duplicates, personal_data, phrases, resampling, scoring
 from thermocline.llm.language import fit_languages
 from thermocline.llm.quality import fit_quality
 
@@ -105,3 +106,37 @@ def near_duplicates_of_documents(spark: SparkSession, tables_dir: str) -> DataFr
     """Class of near-duplicates and number of links of every document."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
     return near_duplicates.near_duplicates(docs).select("doc_id", "class_id", "n_links")
+
+
+def sample_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Draw a quarter of the documents, preferring those that read like the benchmark."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    model = resampling.fit_importance(docs, table(spark, tables_dir, "benchmark"))
+    drawn = resampling.draw(model.weigh(docs, keep=["doc_id"]))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def licenses_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licenses that every document carries or names, and where it names them plainly."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = licenses.find_licenses(docs, keep=["doc_id"])
+    named = F.filter("licenses", lambda d: d["mention"])
+
+    def labels(detections: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(detections, lambda d: d["label"]))), ",")
+
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size(named).cast("long").alias("n_base"),
+        F.array_min(F.transform(named, lambda d: d["first_word"])).alias("first_word"),
+        F.array_max(F.transform(named, lambda d: d["first_word"])).alias("last_word"),
+        labels(named).alias("base_labels"),
+        labels(F.col("licenses")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("licenses", lambda d: d["strength"])), F.lit(0.0)).alias("score"),
+    )
+
+
+def phrases_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The strongest collocations of every language of the documents."""
+    return phrases.mine_phrases(table(spark, tables_dir, "documents"))
