@@ -25,12 +25,13 @@ back to equal classes; repeated rows are scored each on their own.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, SparkContext, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField
@@ -51,8 +52,10 @@ ROWS = 1 << 21
 # Rows that travel together when tasks merge what they learned.
 BLOCK = 1 << 11
 ROUNDS = 3
+# Rows that travel together from the driver.
+SLICE = 1 << 17
 # Tokens that one task learns from in all rounds: enough to outweigh the size of the weights it sends.
-TASK_TOKENS = 1 << 25
+TASK_TOKENS = 1 << 24
 END_TOKEN = np.uint64(0x5EED)
 # Words more frequent than one in so many tokens are counted on every task.
 SHARE = 1 << 22
@@ -195,18 +198,45 @@ def block_row(block: int, moved: np.ndarray, gained: np.ndarray) -> pa.RecordBat
     return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=["block", "moved", "gained"])
 
 
-def train_weights(docs: DataFrame, text: str, total: int) -> np.ndarray:
+class Weights:
+    """Weights and what was learned so far about each row, cut into slices.
+
+    Slices travel one by one, so that the driver never holds a second copy of all.
+    """
+
+    def __init__(self) -> None:
+        self.slices = [
+            (np.zeros((SLICE, WIDTH), dtype=np.float16), np.ones(SLICE, dtype=np.float32)) for _ in range(ROWS // SLICE)
+        ]
+
+    def add(self, block: int, moved: bytes, gained: bytes) -> None:
+        """Apply what tasks learned about one block of rows."""
+        weights, seen = self.slices[block * BLOCK // SLICE]
+        here = slice(block * BLOCK % SLICE, block * BLOCK % SLICE + BLOCK)
+        weights[here] += np.frombuffer(moved, np.float16).reshape(BLOCK, WIDTH)
+        seen[here] += np.frombuffer(gained, np.float32)
+
+    def share(self, context: SparkContext) -> list[Broadcast]:
+        return [context.broadcast(part) for part in self.slices]
+
+
+def gather(shared: list[Broadcast]) -> tuple[np.ndarray, np.ndarray]:
+    """All weights, wide enough to work with, and what was learned about each row."""
+    weights, seen = np.empty((ROWS, WIDTH), dtype=np.float32), np.empty(ROWS, dtype=np.float32)
+    for k, part in enumerate(shared):
+        weights[k * SLICE : (k + 1) * SLICE], seen[k * SLICE : (k + 1) * SLICE] = part.value
+    return weights, seen
+
+
+def train_weights(docs: DataFrame, text: str, total: int) -> Weights:
     """Feature weights learned from all texts, which have ``total`` tokens."""
-    context = docs.sparkSession.sparkContext
     source = docs.select(F.col(quoted(text)).cast("string").alias("text"))
-    weights = np.zeros((ROWS, WIDTH), dtype=np.float16)
-    seen = np.ones(ROWS, dtype=np.float32)
+    learned = Weights()
     for k in range(ROUNDS):
-        shared = context.broadcast((weights, seen))
+        shared = learned.share(docs.sparkSession.sparkContext)
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            before, seen_before = shared.value
-            weights, seen = before.astype(np.float32), seen_before.copy()
+            weights, seen = gather(shared)
             for batch in batches:
                 for part in by_size(batch):
                     hashes, classes, first = tokens(part.column(0))
@@ -214,21 +244,19 @@ def train_weights(docs: DataFrame, text: str, total: int) -> np.ndarray:
                     for at in range(0, len(answers), BATCH):
                         learn(weights, seen, rows[at : at + BATCH], answers[at : at + BATCH])
             for at in range(0, ROWS, BLOCK):
-                here = slice(at, at + BLOCK)
-                gained = seen[here] - seen_before[here]
+                before, seen_before = (p[at % SLICE : at % SLICE + BLOCK] for p in shared[at // SLICE].value)
+                gained = seen[at : at + BLOCK] - seen_before
                 if gained.any():
-                    yield block_row(at // BLOCK, weights[here] - before[here], gained)
+                    yield block_row(at // BLOCK, weights[at : at + BLOCK] - before, gained)
 
         kinds = "block int, moved binary, gained binary"
-        part = source.where(F.pmod(F.xxhash64("text"), F.lit(ROUNDS)) == k).coalesce(max(1, round(total / TASK_TOKENS)))
-        found = part.mapInArrow(run, kinds).groupBy("block").applyInArrow(merge_blocks, kinds).toArrow()
-        for batch in found.to_batches():
-            for block, moved, gained in zip(*batch.columns, strict=True):
-                here = slice(block.as_py() * BLOCK, (block.as_py() + 1) * BLOCK)
-                weights[here] += np.frombuffer(moved.as_buffer(), np.float16).reshape(BLOCK, WIDTH)
-                seen[here] += np.frombuffer(gained.as_buffer(), np.float32)
-        shared.destroy()
-    return weights
+        part = source.where(F.pmod(F.xxhash64("text"), F.lit(ROUNDS)) == k).coalesce(math.ceil(max(total, 1) / TASK_TOKENS))
+        found = part.mapInArrow(run, kinds).groupBy("block").applyInArrow(merge_blocks, kinds)
+        for row in found.toLocalIterator():
+            learned.add(row["block"], row["moved"], row["gained"])
+        for slice_ in shared:
+            slice_.destroy()
+    return learned
 
 
 @dataclass
@@ -241,7 +269,7 @@ class LanguageModel:
     frequent: np.ndarray
     frequent_counts: np.ndarray
     class_size: np.ndarray
-    weights: np.ndarray
+    weights: Weights
 
     def score(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """Score each text; returns the input columns without the text, and
@@ -250,16 +278,16 @@ class LanguageModel:
         (log10 probability from smoothed counts alone) and ``score`` (log10
         probability under the model). Input columns with these names are replaced.
         """
-        shared = docs.sparkSession.sparkContext.broadcast(
-            (self.frequent, self.frequent_counts, np.log10(self.class_size), self.weights)
-        )
+        context = docs.sparkSession.sparkContext
+        shared = context.broadcast((self.frequent, self.frequent_counts, np.log10(self.class_size)))
+        learned = self.weights.share(context)
         numbers = [0]
         wide: list[np.ndarray] = []
 
         def compute(texts: pa.Array) -> list[pa.Array]:
-            frequent, frequent_counts, class_size, narrow = shared.value
+            frequent, frequent_counts, class_size = shared.value
             if not wide:
-                wide.append(narrow.astype(np.float32))
+                wide.append(gather(learned)[0])
             weights = wide[0]
             hashes, classes, first = tokens(texts)
             rows, answers = features(hashes, classes, first)
