@@ -112,37 +112,57 @@ def features(hashes: np.ndarray, classes: np.ndarray, first: np.ndarray) -> tupl
     rows = np.column_stack([(mix(k + np.uint64(j)) >> np.uint64(32)).astype(np.uint32) for j, k in enumerate(keys)])
     group, member = np.divmod(classes, np.uint8(WIDTH))
     inner = rows + (group[:, None].astype(np.uint32) + np.uint32(1)) * np.uint32(0x9E3779B1)
-    rows = np.concatenate([rows, inner]) % np.uint32(ROWS // 2)
+    rows = np.concatenate([rows, inner]) & np.uint32(ROWS // 2 - 1)
     rows[:, 1:JOINED] += np.uint32(ROWS // 2)
     return rows, np.concatenate([group, member])
 
 
 def odds_of(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """Probabilities of all answers (columns) for each choice."""
-    odds = weights[rows[:, 0]]
+    odds = np.take(weights, rows[:, 0], axis=0)
     for k in range(1, KINDS):
-        odds += weights[rows[:, k]]
+        odds += np.take(weights, rows[:, k], axis=0)
     np.exp(np.minimum(odds, 60, out=odds), out=odds)
     odds /= (odds @ np.ones(WIDTH, dtype=np.float32))[:, None]
     return odds
 
 
-def learn(weights: np.ndarray, seen: np.ndarray, rows: np.ndarray, answers: np.ndarray) -> None:
+def sum_by_row(slope: np.ndarray, row: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct rows and the sum of the slopes of each. ``owner`` is room for a place in the batch per row."""
+    place = np.arange(len(row), dtype=owner.dtype)
+    owner[row] = place
+    first = np.take(owner, row)
+    own = np.flatnonzero(first == place)
+    total = slope.copy()
+    more = np.flatnonzero(first != place)
+    if len(more):
+        more = more[np.argsort(first[more], kind="stable")]
+        new = np.flatnonzero(np.diff(first[more], prepend=owner.dtype.type(BATCH)))
+        total[first[more[new]]] += np.add.reduceat(np.take(slope, more, axis=0), new, axis=0)
+    return row[own], np.take(total, own, axis=0)
+
+
+def learn(weights: np.ndarray, seen: np.ndarray, owner: np.ndarray, rows: np.ndarray, answers: np.ndarray) -> None:
     """One gradient step on a batch of choices, with a step size that falls per row."""
     slope = odds_of(weights, rows)
     slope[np.arange(len(answers)), answers] -= 1
-    place = np.arange(len(answers), dtype=np.uint64)
     for k in range(KINDS):
-        # Row and place in one number: sorting numbers is faster than sorting places by row.
-        both = np.sort(rows[:, k].astype(np.uint64) << np.uint64(32) | place)
-        order, row = (both & np.uint64(0xFFFFFFFF)).astype(np.int64), both >> np.uint64(32)
-        new = np.flatnonzero(np.append(True, row[1:] != row[:-1]))
-        total = np.add.reduceat(np.take(slope, order, axis=0), new, axis=0)
-        here = row[new]
-        size = seen[here] + np.einsum("ij,ij->i", total, total) / np.float32(WIDTH)
+        here, total = sum_by_row(slope, rows[:, k].astype(np.int64), owner)
+        size = np.take(seen, here) + np.einsum("ij,ij->i", total, total) / np.float32(WIDTH)
         seen[here] = size
         total *= (np.float32(RATE) / np.sqrt(size))[:, None]
-        weights[here] -= total
+        weights[here] = np.take(weights, here, axis=0) - total
+
+
+def pack(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows as whole numbers of one byte and the step they count in, for sending."""
+    step = (np.abs(rows).max(axis=1) / 127).astype(np.float16)
+    step[step == 0] = 1
+    return np.clip(np.rint(rows / step[:, None]), -127, 127).astype(np.int8), step
+
+
+def unpack(numbers: np.ndarray, step: np.ndarray) -> np.ndarray:
+    return numbers * step.astype(np.float32)[:, None]
 
 
 def count_tokens(docs: DataFrame, text: str) -> DataFrame:
@@ -184,18 +204,27 @@ def merge_blocks(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     square, total = np.zeros(BLOCK, dtype=np.float32), np.full(BLOCK, 1e-12, dtype=np.float32)
     block = None
     for part in parts:
-        for block, moved, gained in zip(*(c.to_pylist() for c in part.columns), strict=True):
-            gain = np.frombuffer(gained, np.float32)
-            change += np.frombuffer(moved, np.float16).reshape(BLOCK, WIDTH) * gain[:, None]
+        for block, *sent in zip(*(c.to_pylist() for c in part.columns), strict=True):
+            moved, gain = read_block(*sent)
+            change += moved * gain[:, None]
             square += gain**2
             total += gain
     yield block_row(block, change / total[:, None], square / total)
 
 
 def block_row(block: int, moved: np.ndarray, gained: np.ndarray) -> pa.RecordBatch:
-    columns = [[block], [moved.astype(np.float16).tobytes()], [gained.astype(np.float32).tobytes()]]
-    kinds = [pa.int32(), pa.binary(), pa.binary()]
-    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=["block", "moved", "gained"])
+    numbers, step = pack(moved)
+    # The root of a sum of squares fits into two bytes.
+    columns = [[block], [numbers.tobytes()], [step.tobytes()], [np.sqrt(gained).astype(np.float16).tobytes()]]
+    kinds = [pa.int32(), pa.binary(), pa.binary(), pa.binary()]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(c, k) for c, k in zip(columns, kinds)], names=["block", "moved", "step", "gained"]
+    )
+
+
+def read_block(moved: bytes, step: bytes, gained: bytes) -> tuple[np.ndarray, np.ndarray]:
+    numbers = np.frombuffer(moved, np.int8).reshape(BLOCK, WIDTH)
+    return unpack(numbers, np.frombuffer(step, np.float16)), np.frombuffer(gained, np.float16).astype(np.float32) ** 2
 
 
 class Weights:
@@ -209,25 +238,34 @@ class Weights:
             (np.zeros((SLICE, WIDTH), dtype=np.float16), np.ones(SLICE, dtype=np.float32)) for _ in range(ROWS // SLICE)
         ]
 
-    def add(self, block: int, moved: bytes, gained: bytes) -> None:
+    def add(self, block: int, moved: np.ndarray, gained: np.ndarray) -> None:
         """Apply what tasks learned about one block of rows."""
         weights, seen = self.slices[block * BLOCK // SLICE]
         here = slice(block * BLOCK % SLICE, block * BLOCK % SLICE + BLOCK)
-        weights[here] += np.frombuffer(moved, np.float16).reshape(BLOCK, WIDTH)
-        seen[here] += np.frombuffer(gained, np.float32)
+        weights[here] += moved
+        seen[here] += gained
 
     def share(self, context: SparkContext) -> list[Broadcast]:
-        return [context.broadcast(part) for part in self.slices]
+        return [
+            context.broadcast((*pack(weights.astype(np.float32)), np.sqrt(seen).astype(np.float16)))
+            for weights, seen in self.slices
+        ]
 
 
 def gather(shared: list[Broadcast]) -> tuple[np.ndarray, np.ndarray]:
     """All weights, wide enough to work with, and what was learned about each row."""
     weights, seen = np.empty((ROWS, WIDTH), dtype=np.float32), np.empty(ROWS, dtype=np.float32)
     for k, part in enumerate(shared):
-        weights[k * SLICE : (k + 1) * SLICE], seen[k * SLICE : (k + 1) * SLICE] = part.value
+        here = slice(k * SLICE, (k + 1) * SLICE)
+        weights[here], seen[here] = read_slice(part, slice(None))
     return weights, seen
 
 
+def read_slice(part: Broadcast, here: slice) -> tuple[np.ndarray, np.ndarray]:
+    numbers, step, root = (p[here] for p in part.value)
+    return unpack(numbers, step), root.astype(np.float32) ** 2
+
+
 def train_weights(docs: DataFrame, text: str, total: int) -> Weights:
     """Feature weights learned from all texts, which have ``total`` tokens."""
     source = docs.select(F.col(quoted(text)).cast("string").alias("text"))
@@ -237,23 +275,24 @@ def train_weights(docs: DataFrame, text: str, total: int) -> Weights:
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             weights, seen = gather(shared)
+            owner = np.empty(ROWS, dtype=np.uint16)
             for batch in batches:
                 for part in by_size(batch):
                     hashes, classes, first = tokens(part.column(0))
                     rows, answers = features(hashes, classes, first)
                     for at in range(0, len(answers), BATCH):
-                        learn(weights, seen, rows[at : at + BATCH], answers[at : at + BATCH])
+                        learn(weights, seen, owner, rows[at : at + BATCH], answers[at : at + BATCH])
             for at in range(0, ROWS, BLOCK):
-                before, seen_before = (p[at % SLICE : at % SLICE + BLOCK] for p in shared[at // SLICE].value)
+                before, seen_before = read_slice(shared[at // SLICE], slice(at % SLICE, at % SLICE + BLOCK))
                 gained = seen[at : at + BLOCK] - seen_before
                 if gained.any():
                     yield block_row(at // BLOCK, weights[at : at + BLOCK] - before, gained)
 
-        kinds = "block int, moved binary, gained binary"
+        kinds = "block int, moved binary, step binary, gained binary"
         part = source.where(F.pmod(F.xxhash64("text"), F.lit(ROUNDS)) == k).coalesce(math.ceil(max(total, 1) / TASK_TOKENS))
         found = part.mapInArrow(run, kinds).groupBy("block").applyInArrow(merge_blocks, kinds)
         for row in found.toLocalIterator():
-            learned.add(row["block"], row["moved"], row["gained"])
+            learned.add(row["block"], *read_block(row["moved"], row["step"], row["gained"]))
         for slice_ in shared:
             slice_.destroy()
     return learned
