@@ -65,7 +65,7 @@ def test_trie_loses_nothing_when_it_bursts_and_spills():
     trie = phrases.BurstTrie(room=60, burst=4)
     want, got = Counter(), Counter()
     for _ in range(5000):
-        phrase = b" ".join(rng.choice([b"a", b"b", b"c", b"d", b"\xc3\xa9"]) for _ in range(3))
+        phrase = b" ".join(rng.choice([b"a", b"b", b"c", b"d", b"\xc3\xa9"]) for _ in range(rng.randint(1, 3)))
         trie.add("en", phrase, 2)
         want["en", phrase.decode()] += 2
         if trie.size > trie.room:

@@ -1,12 +1,12 @@
 """Collocations: phrases whose words stand together more often than their parts explain.
 
-Phrases of one to five words are counted exactly, one length after the other. A phrase
-can only be frequent if the phrases it contains are, so a length is counted where the
-filter of all shorter frequent phrases lets it pass. The filter has a fixed size; when
-it fills up it lets more phrases pass, and the counts still decide.
+Phrases of one to five words are counted exactly. A phrase can only be frequent if the
+phrases it contains are, so the lengths up to ``FILTERED`` are first counted by 64-bit hash,
+one after the other, and the frequent ones open a filter for all longer ones. The filter has
+a fixed size; when it fills up it lets more phrases pass, and the exact counts still decide.
 
-Tasks count in a burst trie: a node for each first word, below it hash containers of
-phrases, which burst into containers by the second word as they grow. When the trie is
+Tasks count what passes in a burst trie: a node for each first word, below it hash containers
+of phrases, which burst into containers by the second word as they grow. When the trie is
 full, its largest subtrees leave as sorted runs, and the shuffle adds up the runs of each
 phrase. So memory is bounded and frequent words arrive as one row per run.
 
@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermocline.llm.ngram_table import hash_slices, intern_slices, join_words
@@ -40,12 +40,21 @@ LEAST = 100
 REPORTED = 2000
 # Bits of the filter of frequent phrases, sent to every task (8 MB).
 FILTER_BITS = 1 << 26
+# Lengths that are first counted by hash.
+FILTERED = 3
+# Hashes that a task holds at most before it hands on their counts.
+KEY_ROOM = 1 << 22
 # Phrases that a task's trie holds at most, and a container before it bursts.
 ROOM = 1 << 20
 BURST = 1 << 12
 COUNTS = "lang string, phrase string, n long"
 
 
+def second(words: list[bytes]) -> bytes:
+    """The second word of a phrase, empty for a single word."""
+    return words[1] if len(words) > 1 else b""
+
+
 class BurstTrie:
     """Counts of phrases below their first word and, where there are many, their second."""
 
@@ -61,7 +70,7 @@ class BurstTrie:
         root = (lang, words[0])
         container = self.first.setdefault(root, {})
         if root in self.opened:
-            container = container.setdefault(words[1], {})
+            container = container.setdefault(second(words), {})
         if phrase in container:
             container[phrase] += n
             return
@@ -70,7 +79,7 @@ class BurstTrie:
         if len(container) > self.burst and root not in self.opened:
             deeper: dict[bytes, dict[bytes, int]] = {}
             for key, count in container.items():
-                deeper.setdefault(key.split(b" ", 2)[1], {})[key] = count
+                deeper.setdefault(second(key.split(b" ", 2)), {})[key] = count
             self.first[root] = deeper
             self.opened.add(root)
 
@@ -105,119 +114,144 @@ def as_counts(rows: list[tuple[str, bytes, int]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(columns, names=["lang", "phrase", "n"])
 
 
-def filter_bits(hashes: np.ndarray, langs: np.ndarray) -> np.ndarray:
-    """The bit of the filter that belongs to a phrase in a language."""
-    return (mix(hashes ^ mix(langs)) % np.uint64(FILTER_BITS)).astype(np.int64)
-
-
 def hash_names(names: pa.Array) -> np.ndarray:
     """A hash of each short text as a whole."""
     data, bounds = text_bytes(names)
     return hash_slices(np.append(data, np.zeros(8, np.uint8)), bounds[:-1], np.diff(bounds))
 
 
-def count_length(docs: DataFrame, size: int, passed: np.ndarray | None) -> DataFrame:
-    """Occurrences of every phrase of ``size`` words all of whose parts pass the filter.
+class Pieces:
+    """Words of a batch with columns text and lang, and the phrases they form within pieces."""
 
-    ``docs`` has the columns text and lang. For single words, a row without a phrase
-    holds a language's number of words.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(passed)
-
-    def phrases_of(batch: pa.RecordBatch) -> Iterator[tuple[str | None, bytes | None, int]]:
-        raw, bounds = text_bytes(batch.column(0))
-        found = find_words(raw, bounds, WORDS)
-        if not len(found.starts):
-            return
-        data, starts, ends = join_words(raw, found, WORDS)
+    def __init__(self, batch: pa.RecordBatch):
+        self.raw, bounds = text_bytes(batch.column(0))
+        self.words = find_words(self.raw, bounds, WORDS)
         named = batch.column(1).dictionary_encode()
-        lang_of_text = named.indices.to_numpy(zero_copy_only=False).astype(np.int64)
-        names = named.dictionary.to_pylist()
-        text_of_word = np.repeat(np.arange(batch.num_rows), np.diff(found.first))
-        lang = lang_of_text[text_of_word]
+        self.langs = named.dictionary.to_pylist()
+        text = np.repeat(np.arange(batch.num_rows), np.diff(self.words.first))
+        self.lang = named.indices.to_numpy(zero_copy_only=False).astype(np.int64)[text]
+        self.lang_hash = mix(hash_names(named.dictionary))[self.lang]
         # A piece and a text have a number of their own together.
-        piece = np.cumsum(ENDS_PIECE[raw])[found.starts] + text_of_word
-        at = np.arange(len(starts))
-        if size == 1:
-            for k, n in enumerate(np.bincount(lang, minlength=len(names)).tolist()):
-                yield names[k], None, n
-        else:
-            lang_hash = hash_names(named.dictionary)[lang]
-            for k in range(1, size):
-                hashes = hash_slices(data, starts[at], ends[at + k - 1] - starts[at])
-                bits = filter_bits(hashes, lang_hash[at])
-                at = at[shared.value[bits >> 3] >> (bits & 7).astype(np.uint8) & 1 > 0]
-                # The phrase of one more word needs this one and the one that begins a word later.
-                follows = np.append(at[1:] == at[:-1] + 1, False) if len(at) else np.zeros(0, bool)
-                at = at[follows]
-                at = at[piece[at] == piece[at + k]]
-        if len(at):
+        self.piece = np.cumsum(ENDS_PIECE[self.raw])[self.words.starts] + text
+
+    def keys(self, at: np.ndarray, size: int) -> np.ndarray:
+        """A hash of the phrase of ``size`` words, and of its language, from each place."""
+        out = self.lang_hash[at]
+        for k in range(size):
+            out = mix(out + self.words.hashes[at + k])
+        return out
+
+    def open_places(self, passed: np.ndarray, longest: int) -> Iterator[tuple[int, np.ndarray]]:
+        """For each length, the places of phrases all of whose parts, and they themselves, may be frequent."""
+        at = np.arange(len(self.words.hashes))
+        for size in range(1, longest + 1):
+            if size <= FILTERED:
+                bits = (self.keys(at, size) % np.uint64(FILTER_BITS)).astype(np.int64)
+                at = at[passed[bits >> 3] >> (bits & 7).astype(np.uint8) & 1 > 0]
+            yield size, at
+            at = self.longer(at, size)
+
+    def longer(self, at: np.ndarray, size: int) -> np.ndarray:
+        """Places of phrases of one more word whose both parts of ``size`` words are among ``at``."""
+        at = at[np.flatnonzero(at[1:] == at[:-1] + 1)]
+        return at[self.piece[at] == self.piece[at + size]]
+
+
+def count_keys(source: DataFrame, size: int, passed: np.ndarray) -> DataFrame:
+    """Occurrences by hash of all phrases of ``size`` words whose parts pass the filter."""
+    shared = source.sparkSession.sparkContext.broadcast(passed)
+
+    def merged(held: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        keys, n = (np.concatenate(c) for c in zip(*held, strict=True))
+        order = np.argsort(keys)
+        keys = keys[order]
+        new = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        return keys[new], np.add.reduceat(n[order], new)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple[np.ndarray, np.ndarray]] = []
+        for batch in batches:
+            for part in by_size(batch):
+                pieces = Pieces(part)
+                at = np.arange(len(pieces.words.hashes))
+                if size > 1:
+                    *_, (_, at) = pieces.open_places(shared.value, size - 1)
+                    at = pieces.longer(at, size - 1)
+                if len(at):
+                    held.append((pieces.keys(at, size), np.ones(len(at), dtype=np.int64)))
+                if sum(len(keys) for keys, _ in held) > KEY_ROOM:
+                    held = [merged(held)]
+                    if len(held[0][0]) > KEY_ROOM // 2:
+                        yield as_keys(*held.pop())
+        if held:
+            yield as_keys(*merged(held))
+
+    return source.mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+
+
+def as_keys(keys: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], names=["key", "n"])
+
+
+def find_frequent(source: DataFrame, least: int, longest: int) -> np.ndarray:
+    """The filter of all phrases that may occur ``least`` times, a bit for each hash."""
+    passed = np.zeros(FILTER_BITS // 8, dtype=np.uint8)
+    # Hashes are unsigned; the filter's size is a power of two, so their last bits are the place.
+    place = F.col("key").bitwiseAND(FILTER_BITS - 1)
+    for size in range(1, min(FILTERED, longest) + 1):
+        frequent = count_keys(source, size, passed).where(F.col("n") >= least)
+        bit = F.expr("shiftleft(1L, cast(key & 31 as int))")
+        opened = frequent.groupBy(F.shiftright(place, 5).alias("place")).agg(F.bit_or(bit).alias("bits"))
+        found = opened.toArrow()  # at most one row for 32 bits of the filter
+        if not found.num_rows:
+            break
+        words = passed.view("<u4").copy()
+        words[found.column("place").to_numpy()] |= found.column("bits").to_numpy().astype(np.uint32)
+        passed = words.view(np.uint8)
+    return passed
+
+
+def count_phrases(docs: DataFrame, text: str, lang: str, longest: int, least: int) -> DataFrame:
+    """Phrases of up to ``longest`` words that occur ``least`` times, per language.
+
+    A row without a phrase holds a language's number of words.
+    """
+    named = F.coalesce(F.col(quoted(lang)).cast("string"), F.lit(UNKNOWN))
+    source = docs.select(F.col(quoted(text)).cast("string").alias("text"), named.alias("lang"))
+    shared = docs.sparkSession.sparkContext.broadcast(find_frequent(source, least, longest))
+
+    def phrases_of(pieces: Pieces) -> Iterator[tuple[str, bytes, int]]:
+        names = pieces.langs
+        data, starts, ends = join_words(pieces.raw, pieces.words, WORDS)
+        view = data.tobytes()
+        for size, at in pieces.open_places(shared.value, longest):
+            if not len(at):
+                break
             number, owner = intern_slices(data, starts[at], ends[at + size - 1] - starts[at])
-            kinds, n = np.unique(number * len(names) + lang[at], return_counts=True)
+            kinds, n = np.unique(number * len(names) + pieces.lang[at], return_counts=True)
             owner = at[owner[kinds // len(names)]]
-            view = data.tobytes()
-            rows = zip(
-                (kinds % len(names)).tolist(), starts[owner].tolist(), ends[owner + size - 1].tolist(), n.tolist(), strict=True
-            )
-            for k, a, b, m in rows:
+            places = (starts[owner].tolist(), ends[owner + size - 1].tolist())
+            for k, a, b, m in zip((kinds % len(names)).tolist(), *places, n.tolist(), strict=True):
                 yield names[k], view[a:b], m
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie = BurstTrie(burst=BURST if size > 1 else ROOM)
+        trie = BurstTrie()
         totals: dict[str, int] = {}
         for batch in batches:
             for part in by_size(batch):
-                for lang, phrase, n in phrases_of(part):
-                    if phrase is None:
-                        totals[lang] = totals.get(lang, 0) + n
-                    else:
-                        trie.add(lang, phrase, n)
+                pieces = Pieces(part)
+                for lang, phrase, n in phrases_of(pieces):
+                    trie.add(lang, phrase, n)
                 if trie.size > trie.room:
                     yield from trie.spill(trie.room // 2)
+                for lang, n in zip(pieces.langs, np.bincount(pieces.lang, minlength=len(pieces.langs)).tolist(), strict=True):
+                    totals[lang] = totals.get(lang, 0) + n
         yield from trie.spill(0)
         if totals:
             yield as_counts([(lang, None, n) for lang, n in totals.items()])
 
-    return docs.mapInArrow(run, COUNTS).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
-
-
-def add_to_filter(spark: SparkSession, passed: np.ndarray, frequent: DataFrame) -> np.ndarray:
-    """Open the filter for more phrases; its parts are joined in Spark before they reach the driver."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            bits = filter_bits(hash_names(batch.column(1)), hash_names(batch.column(0)))
-            place, value = bits >> 5, np.int64(1) << (bits & 31)
-            yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(value)], names=["place", "bits"])
-
-    opened = frequent.select("lang", "phrase").mapInArrow(run, "place long, bits long")
-    found = opened.groupBy("place").agg(F.bit_or("bits").alias("bits")).toArrow()  # at most one row per 32 bits
-    words = passed.view("<u4").copy()
-    words[found.column("place").to_numpy()] |= found.column("bits").to_numpy().astype(np.uint32)
-    return words.view(np.uint8)
-
-
-def count_phrases(docs: DataFrame, text: str, lang: str, longest: int, least: int) -> tuple[DataFrame, DataFrame]:
-    """Phrases of up to ``longest`` words that occur ``least`` times, and the number of words, per language."""
-    spark = docs.sparkSession
-    named = F.coalesce(F.col(quoted(lang)).cast("string"), F.lit(UNKNOWN))
-    source = docs.select(F.col(quoted(text)).cast("string").alias("text"), named.alias("lang"))
-    passed = np.zeros(FILTER_BITS // 8, dtype=np.uint8)
-    found: DataFrame | None = None
-    totals = None
-    for size in range(1, longest + 1):
-        counted = count_length(source, size, passed if size > 1 else None)
-        level = materialize(counted.where(F.col("phrase").isNull() | (F.col("n") >= least)))
-        if size == 1:
-            totals = level.where("phrase is null").select("lang", F.col("n").alias("total"))
-            level = level.where("phrase is not null")
-        level = level.withColumn("size", F.lit(size))
-        found = level if found is None else found.unionByName(level)
-        if size < longest:
-            if level.isEmpty():
-                break
-            passed = add_to_filter(spark, passed, level)
-    return found, totals
+    counted = source.mapInArrow(run, COUNTS).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    return materialize(counted.where(F.col("phrase").isNull() | (F.col("n") >= least)))
 
 
 def part(words: Column, start: Column | int, length: Column | int) -> Column:
@@ -239,9 +273,12 @@ def mine_phrases(
     ``n`` being the language's number of words. Phrases that only occur within a longer one
     are left out. Returns lang, rank, phrase, a, l, r, n and score.
     """
-    counts, totals = count_phrases(docs, text, lang, longest, least)
+    found = count_phrases(docs, text, lang, longest, least)
+    totals = found.where("phrase is null").select("lang", F.col("n").alias("total"))
+    counts = found.where("phrase is not null")
     words = F.split("phrase", " ")
-    phrases = counts.where("size > 1").select("lang", "phrase", "size", F.col("n").alias("a"), words.alias("words"))
+    phrases = counts.select("lang", "phrase", F.size(words).alias("size"), F.col("n").alias("a"), words.alias("words"))
+    phrases = phrases.where("size > 1")
     cut = phrases.withColumn("k", F.explode(F.sequence(F.lit(1), F.col("size") - 1))).select(
         "lang",
         "phrase",
