@@ -15,6 +15,8 @@ or a site holding most of the fleet's fixes, never lands in a single task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -67,18 +69,27 @@ def on_site_runs(ordered: DataFrame, hits: DataFrame) -> DataFrame:
     return runs.filter(F.col("t_end") > F.col("t_start")).drop("_island")
 
 
-def merge_runs(runs: DataFrame, gap_minutes: int = MERGE_GAP_MINUTES) -> DataFrame:
-    """Merged visits ``platform_id, site_code, t_start, t_end, hours``."""
+def number_merged(
+    runs: DataFrame, gap_minutes: int = MERGE_GAP_MINUTES, order: Sequence[str] = ("t_start", "t_end")
+) -> DataFrame:
+    """Add ``_visit``, a number that runs of one merged visit of a platform to a site share.
+
+    ``order`` begins with ``t_start`` and tells all runs of a platform at a site apart.
+    """
     keys = ["platform_id", "site_code"]
-    order = ["t_start", "t_end"]
     bucket = F.unix_date(day_of("t_start")).cast("long")
     reach = prefix_max(runs, keys, order, bucket, F.unix_micros("t_end"), "_prev_end")
     starts_new = F.col("_prev_end").isNull() | (
         F.unix_micros("t_start") > F.col("_prev_end") + F.lit(gap_minutes * MICROS_PER_MINUTE)
     )
     flagged = reach.withColumn("_new", F.when(starts_new, 1).otherwise(0))
-    grouped = prefix_sum(flagged, keys, order, bucket, F.col("_new"), "_visit")
-    visits = grouped.groupBy(*keys, "_visit").agg(
+    return prefix_sum(flagged, keys, order, bucket, F.col("_new"), "_visit").drop("_new", "_prev_end")
+
+
+def merge_runs(runs: DataFrame, gap_minutes: int = MERGE_GAP_MINUTES) -> DataFrame:
+    """Merged visits ``platform_id, site_code, t_start, t_end, hours``."""
+    keys = ["platform_id", "site_code"]
+    visits = number_merged(runs, gap_minutes).groupBy(*keys, "_visit").agg(
         F.min("t_start").alias("t_start"), F.max("t_end").alias("t_end")
     )
     return visits.select(*keys, "t_start", "t_end", span_hours("t_start", "t_end").alias("hours"))

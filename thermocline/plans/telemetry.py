@@ -10,6 +10,7 @@ from thermocline.functions.geo import haversine_km
 from thermocline.functions.time import day_of, midpoint, span_minutes, span_seconds
 from thermocline.operators.joins import interval_left_join
 from thermocline.operators.ordered import bounded_window, number_rows
+from thermocline.operators.revisions import visit_versions
 from thermocline.operators.sites import nearest_sites, with_first_flag
 from thermocline.operators.visits import FIX_ORDER, PLATFORM_KEYS, fix_day
 from thermocline.plans.fleet import Fleet
@@ -30,6 +31,12 @@ def site_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Fleet(spark, tables_dir).visits
 
 
+def visit_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of every merged visit, with the time during which it was the known one."""
+    fleet = Fleet(spark, tables_dir)
+    return visit_versions(fleet.fixes, fleet.hits, fleet.settings.merge_gap_minutes)
+
+
 def on_site_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unmerged runs of consecutive on-site fixes per platform and site."""
     return Fleet(spark, tables_dir).runs.select(
