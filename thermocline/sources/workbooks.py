@@ -10,8 +10,8 @@ DataFrame row, so everything after the scan is ordinary Spark.
 
 Date-times stored as spreadsheet serial days are converted at millisecond
 precision, so on-minute times stay exactly on the minute; text date-times are
-parsed by pandas. Rows whose cells are empty come out as NULLs, to be held
-back by the cleaning step with a reason.
+parsed by pandas. Rows that lack a time or temperature come out with NULLs, to be held
+back by the cleaning step with a reason; rows without any content are left out.
 """
 
 from __future__ import annotations
@@ -123,7 +123,8 @@ def decode_workbook(path: str, content: bytes, sheet: str = SHEET, resolution_ms
                 if node.tag != f"{_MAIN}row":
                     continue
                 cells = {_column_index(c.get("r")): _cell_value(c, strings) for c in node.iter(f"{_MAIN}c")}
-                rows.append((int(node.get("r")), cells.get(0), cells.get(1), cells.get(2)))
+                if any(str(v).strip() for v in cells.values() if v is not None):
+                    rows.append((int(node.get("r")), cells.get(0), cells.get(1), cells.get(2)))
                 node.clear()
     body = [r for r in rows if r[0] > 1]  # the first sheet row is the header
     number = [_to_number(r[1]) for r in body]
