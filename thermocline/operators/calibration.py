@@ -267,3 +267,39 @@ def thermal_lag(
         (-F.col("_best.neg_lag")).cast("int").alias("lag_min"),
         F.col("_best.r").alias("best_r"),
     )
+
+
+def lag_corrected_offsets(eq: DataFrame, lags: DataFrame) -> DataFrame:
+    """Offsets of runs with a known lag, each logger value held against the reference of ``lag_min`` before.
+
+    The phase biases tell how much higher the offset is while the bath warms than while it
+    cools, without and with the correction; a logger that only is slow has none left.
+    """
+    keys = ["cal_run_id"]
+    earlier = eq.select(
+        "cal_run_id", F.unix_micros("datetime_utc").alias("_at"), F.col("ref_c").alias("_ref_before")
+    ).dropDuplicates(["cal_run_id", "_at"])
+    timed = eq.join(lags.select("cal_run_id", "lag_min"), keys).withColumn(
+        "_at", F.unix_micros("datetime_utc") - F.col("lag_min") * F.lit(MICROS_PER_MINUTE)
+    )
+    lagged = timed.join(earlier, ["cal_run_id", "_at"]).withColumn("diff_c", F.col("_ref_before") - F.col("logger_c"))
+
+    def bias(rows: DataFrame, name: str) -> DataFrame:
+        medians = exact_quantiles(rows, ["cal_run_id", "phase"], "diff_c", [0.5], OFFSET_SLICE_C, names=["_median"])
+        of = {phase: F.max(F.when(F.col("phase") == phase, F.col("_median"))) for phase in ("heating", "cooling")}
+        return medians.groupBy(*keys).agg((of["heating"] - of["cooling"]).alias(name))
+
+    stats = lagged.groupBy(*keys).agg(F.count("*").alias("n_lagged"), F.stddev_samp("diff_c").alias("offset_std_c"))
+    median = exact_quantiles(lagged, keys, "diff_c", [0.5], OFFSET_SLICE_C, names=["offset_median_c"])
+    out = lags.select("cal_run_id", "lag_min")
+    for part in (stats, median, bias(eq, "phase_bias_c"), bias(lagged, "lagged_phase_bias_c")):
+        out = out.join(part, keys, "left")
+    return out.select(
+        "cal_run_id",
+        "lag_min",
+        F.coalesce("n_lagged", F.lit(0)).alias("n_lagged"),
+        "offset_median_c",
+        "offset_std_c",
+        "phase_bias_c",
+        "lagged_phase_bias_c",
+    )

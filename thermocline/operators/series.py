@@ -78,3 +78,26 @@ def deployment_states(
 ) -> DataFrame:
     """Readings with smoothing, flags and the latched state."""
     return latch_state(immersion_flags(smoothed_series(readings), max_water_c, max_cooling_c), key_bound)
+
+
+def recovery_states(
+    readings: DataFrame,
+    key_bound: int | None = None,
+    max_water_c: float | Column = MAX_WATER_C,
+    max_cooling_c: float | Column = MAX_COOLING_C,
+) -> DataFrame:
+    """Readings with their state and ``on_deck``: in the water by the latch, but taken after recovery.
+
+    The latch never reverts, so readings on deck at the end of a deployment stay
+    ``in_water``. Read backwards, the series starts on that deck: what the same rules
+    then call ``pre_water`` was taken after the logger left the water.
+    """
+    states = deployment_states(readings, key_bound, max_water_c, max_cooling_c)
+    stages = [{"_back_slope": lambda w: F.col("smoothed_c") - F.lead("smoothed_c", 1).over(w)}]
+    both = bounded_window(states, SERIES_KEYS, SERIES_ORDER, reading_slice(), stages, reach=1)
+    cooling = F.coalesce(F.col("_back_slope") < -max_cooling_c, F.lit(False))
+    wet = F.when(~(F.col("too_warm") | cooling), F.col("row_no"))
+    last = both.groupBy(*SERIES_KEYS).agg(F.max(wet).alias("_last_wet"))
+    joined = join_per_key(both, last, SERIES_KEYS, "left", key_bound)
+    dry = F.col("_last_wet").isNull() | (F.col("row_no") > F.col("_last_wet"))
+    return joined.withColumn("on_deck", (F.col("deployment_state") == "in_water") & dry).drop("_back_slope", "_last_wet")
