@@ -18,6 +18,7 @@ phrase the result is empty.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -44,6 +45,8 @@ FILTER_BITS = 1 << 26
 FILTERED = 3
 # Hashes that a task holds at most before it hands on their counts.
 KEY_ROOM = 1 << 22
+# Bytes of text whose phrases one task counts.
+TASK_BYTES = 1 << 28
 # Phrases that a task's trie holds at most, and a container before it bursts.
 ROOM = 1 << 20
 BURST = 1 << 12
@@ -219,6 +222,7 @@ def count_phrases(docs: DataFrame, text: str, lang: str, longest: int, least: in
     named = F.coalesce(F.col(quoted(lang)).cast("string"), F.lit(UNKNOWN))
     source = docs.select(F.col(quoted(text)).cast("string").alias("text"), named.alias("lang"))
     shared = docs.sparkSession.sparkContext.broadcast(find_frequent(source, least, longest))
+    size = source.agg(F.sum(F.octet_length("text"))).first()[0] or 1
 
     def phrases_of(pieces: Pieces) -> Iterator[tuple[str, bytes, int]]:
         names = pieces.langs
@@ -250,7 +254,9 @@ def count_phrases(docs: DataFrame, text: str, lang: str, longest: int, least: in
         if totals:
             yield as_counts([(lang, None, n) for lang, n in totals.items()])
 
-    counted = source.mapInArrow(run, COUNTS).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    # Every task meets most frequent phrases, so fewer and longer tasks hand on fewer rows.
+    parts = source.coalesce(math.ceil(size / TASK_BYTES))
+    counted = parts.mapInArrow(run, COUNTS).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
     return materialize(counted.where(F.col("phrase").isNull() | (F.col("n") >= least)))
 
 

@@ -52,6 +52,8 @@ ROWS = 1 << 21
 # Rows that travel together when tasks merge what they learned.
 BLOCK = 1 << 11
 ROUNDS = 3
+# Parts in which the driver fetches merged changes, one at a time.
+PARTS = 32
 # Rows that travel together from the driver.
 SLICE = 1 << 17
 # Tokens that one task learns from in all rounds: enough to outweigh the size of the weights it sends.
@@ -59,6 +61,8 @@ TASK_TOKENS = 1 << 24
 END_TOKEN = np.uint64(0x5EED)
 # Words more frequent than one in so many tokens are counted on every task.
 SHARE = 1 << 22
+# Tokens that a task holds at most before it adds up their counts.
+ROOM = 1 << 21
 # Choices per gradient step or scoring step.
 BATCH = 16384
 RATE = 0.15
@@ -133,13 +137,13 @@ def sum_by_row(slope: np.ndarray, row: np.ndarray, owner: np.ndarray) -> tuple[n
     owner[row] = place
     first = np.take(owner, row)
     own = np.flatnonzero(first == place)
-    total = slope.copy()
+    total = np.take(slope, own, axis=0)
     more = np.flatnonzero(first != place)
     if len(more):
         more = more[np.argsort(first[more], kind="stable")]
         new = np.flatnonzero(np.diff(first[more], prepend=owner.dtype.type(BATCH)))
-        total[first[more[new]]] += np.add.reduceat(np.take(slope, more, axis=0), new, axis=0)
-    return row[own], np.take(total, own, axis=0)
+        total[np.searchsorted(own, first[more[new]])] += np.add.reduceat(np.take(slope, more, axis=0), new, axis=0)
+    return row[own], total
 
 
 def learn(weights: np.ndarray, seen: np.ndarray, owner: np.ndarray, rows: np.ndarray, answers: np.ndarray) -> None:
@@ -188,11 +192,12 @@ def count_tokens(docs: DataFrame, text: str) -> DataFrame:
             for part in by_size(batch):
                 hashes, classes, _ = tokens(part.column(0))
                 held.append((hashes, classes, np.ones(len(hashes), np.int64)))
-                held = [merged()]
-                if len(held[0][0]) > 1_000_000:
-                    yield rows(held.pop())
+                if sum(len(part[0]) for part in held) > ROOM:
+                    held = [merged()]
+                    if len(held[0][0]) > ROOM // 2:
+                        yield rows(held.pop())
         if held:
-            yield rows(held[0])
+            yield rows(merged())
 
     counted = docs.select(F.col(quoted(text)).cast("string")).mapInArrow(run, "token long, class int, n long")
     return counted.groupBy("token", "class").agg(F.sum("n").alias("n"))
@@ -291,7 +296,7 @@ def train_weights(docs: DataFrame, text: str, total: int) -> Weights:
         kinds = "block int, moved binary, step binary, gained binary"
         part = source.where(F.pmod(F.xxhash64("text"), F.lit(ROUNDS)) == k).coalesce(math.ceil(max(total, 1) / TASK_TOKENS))
         found = part.mapInArrow(run, kinds).groupBy("block").applyInArrow(merge_blocks, kinds)
-        for row in found.toLocalIterator():
+        for row in found.coalesce(PARTS).toLocalIterator():
             learned.add(row["block"], *read_block(row["moved"], row["step"], row["gained"]))
         for slice_ in shared:
             slice_.destroy()
