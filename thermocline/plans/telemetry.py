@@ -169,7 +169,8 @@ def telemetry_qc_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _readings_with_visits(fleet: Fleet) -> DataFrame:
-    processed = fleet.processed_full.select(
+    # Visits are matched by time, so the readings need no positions.
+    processed = fleet.calibrated(fleet.states).select(
         "deployment_id",
         "row_no",
         "datetime_utc",
