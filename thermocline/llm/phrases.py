@@ -39,10 +39,10 @@ UNKNOWN = "und"
 LONGEST = 5
 LEAST = 100
 REPORTED = 2000
-# Bits of the filter of frequent phrases, sent to every task (8 MB).
-FILTER_BITS = 1 << 26
+# Bits of the filter of frequent phrases, sent to every task (16 MB).
+FILTER_BITS = 1 << 27
 # Lengths that are first counted by hash.
-FILTERED = 3
+FILTERED = 4
 # Hashes that a task holds at most before it hands on their counts.
 KEY_ROOM = 1 << 22
 # Bytes of text whose phrases one task counts.
