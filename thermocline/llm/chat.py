@@ -25,10 +25,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from thermocline.llm.expressions import ranges_of, running
+
 START, SEP, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>\n"
 LINE = "<|line|>"  # a line feed inside a role
 LEARNED_ROLE = "assistant"
-SPANS = "array<struct<start:int,length:int>>"
 
 
 def escape(text: Column) -> Column:
@@ -80,24 +81,16 @@ def format_conversations(turns: DataFrame, learned_role: str = LEARNED_ROLE) ->
     joined = F.concat(
         F.array_join(F.transform("parts", lambda p: F.concat(p["head"], p["text"])), ""), F.lit(END)
     )
-    walk = F.aggregate(
+    sizes = F.transform("parts", lambda p: F.length(p["head"]) + F.length(p["text"]))
+    spans = F.zip_with(
         "parts",
-        F.struct(F.lit(1).alias("at"), F.array().cast(SPANS).alias("spans")),
-        lambda acc, p: F.struct(
-            (acc["at"] + F.length(p["head"]) + F.length(p["text"])).alias("at"),
-            F.when(
-                p["learned"],
-                F.array_append(
-                    acc["spans"],
-                    F.struct((acc["at"] + F.length(p["head"])).alias("start"), F.length(p["text"]).alias("length")),
-                ),
-            )
-            .otherwise(acc["spans"])
-            .alias("spans"),
+        running(sizes, lambda a, b: a + b),
+        lambda p, before: F.struct(
+            (before + F.length(p["head"]) + 1).alias("start"), F.length(p["text"]).alias("length"), p["learned"].alias("learned")
         ),
-        lambda acc: acc["spans"],
     )
-    return parts.select("conv_id", joined.alias("formatted"), walk.alias("loss_spans"))
+    learned = F.transform(F.filter(spans, lambda s: s["learned"]), lambda s: F.struct(s["start"], s["length"]))
+    return parts.select("conv_id", joined.alias("formatted"), learned.alias("loss_spans"))
 
 
 def read_turns(formatted: Column) -> Column:
@@ -117,6 +110,4 @@ def read_turns(formatted: Column) -> Column:
 
 def learned_text(formatted: Column, loss_spans: Column) -> Column:
     """All text under the loss mask, unescaped, with nothing between the parts."""
-    return F.array_join(
-        F.transform(loss_spans, lambda s: unescape(F.substring(formatted, s["start"], s["length"]))), ""
-    )
+    return F.array_join(F.transform(ranges_of(formatted, loss_spans), unescape), "")

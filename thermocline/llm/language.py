@@ -17,7 +17,6 @@ label are not learned from.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -32,7 +31,6 @@ from thermocline.llm.words import map_texts, text_bytes
 UNKNOWN = "und"
 # Buckets that n-grams are hashed into.
 DIMENSIONS = 2048
-LETTER = re.compile(r"[^\W\d_]")
 # Bits of a codeword where all distinct splits of the languages would be more.
 MAX_BITS = 63
 
@@ -92,7 +90,7 @@ class LanguageModel:
 
         def compute(texts: pa.Array) -> list[pa.Array]:
             values = texts.to_pylist()
-            known = np.array([bool(self.languages and v and LETTER.search(v)) for v in values], dtype=bool)
+            known = np.array([bool(self.languages and v and any(map(str.isalpha, v))) for v in values], dtype=bool)
             names = np.full(len(values), UNKNOWN, dtype=object)
             score = np.zeros(len(values))
             close = np.zeros(len(values), dtype=bool)

@@ -309,11 +309,13 @@ def keep_one_of_each(docs: DataFrame, text: str = "text", doc_id: str = "doc_id"
     twins = twins.groupBy("class", "row_hash").agg(F.count("*").alias("rows")).join(stays, "class")
     gone = broadcast_if_small(twins.where("row_hash <> stays").select("row_hash").distinct())
     repeated = broadcast_if_small(twins.where("row_hash = stays and rows > 1").select("row_hash").distinct())
-    value = F.coalesce(F.col(quoted(text)).cast("string"), F.lit(""))
-    marked = docs.withColumn("row_hash", F.xxhash64(F.col(quoted(doc_id)), value))
+    names = docs.columns
+    rows = docs.toDF(*[f"__{k}" for k in range(len(names))])
+    value = F.coalesce(F.col(f"__{names.index(text)}").cast("string"), F.lit(""))
+    marked = rows.withColumn("row_hash", F.xxhash64(F.col(f"__{names.index(doc_id)}"), value))
     left = marked.join(gone, "row_hash", "left_anti")
     if not repeated.isEmpty():
         # Rows that repeat both id and text: one of them stays.
         once = left.join(repeated, "row_hash", "left_semi").dropDuplicates(["row_hash"])
         left = left.join(repeated, "row_hash", "left_anti").union(once)
-    return left.select(*[F.col(quoted(c)) for c in docs.columns])
+    return left.select(*rows.columns).toDF(*names)

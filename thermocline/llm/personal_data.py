@@ -26,7 +26,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from thermocline.llm.words import quoted
+from thermocline.llm.expressions import let, replace_ranges, running
 from thermocline.operators.joins import broadcast_if_small
 from thermocline.session import materialize
 
@@ -40,7 +40,9 @@ PATTERNS = {
 KINDS = (*PATTERNS, "term")
 # A character that every match has, to pass over most texts quickly.
 SIGNS = {"email": "@", "phone": "+"}
-SPANS = "array<struct<rank:int,start:int,end:int>>"
+SPANS = "array<struct<start:int,end:int,rank:int,value:string>>"
+# A letter that no word holds; it stands for addresses while revealing words are looked for.
+FILLER = "\u3164"
 
 # Different texts in which a word must occur with the entity.
 MIN_TEXTS = 3
@@ -75,24 +77,26 @@ def passes_luhn(digits: Column) -> Column:
 
 
 def matches(text: Column, pattern: Column | str, rank: int, valid=lambda found: F.lit(True)) -> Column:
-    """Positions (code points from 0, end exclusive) of all valid matches of a pattern."""
+    """All valid matches of a pattern, with their positions (code points from 0, end exclusive)."""
     pattern = F.lit(pattern) if isinstance(pattern, str) else pattern
     # The text between matches tells where they are.
     parts = F.zip_with(
         F.split(text, pattern, -1),
         F.regexp_extract_all(text, pattern, F.lit(0)),
-        lambda gap, found: F.struct(gap.alias("gap"), found.alias("found")),
+        lambda gap, found: F.struct(F.length(gap).alias("gap"), F.length(found).alias("size"), found.alias("found")),
     )
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans"))
 
-    def step(acc: Column, part: Column) -> Column:
-        begin = acc["at"] + F.length(part["gap"])
-        end = begin + F.length(part["found"])
-        span = F.struct(F.lit(rank).alias("rank"), begin.alias("start"), end.alias("end"))
-        taken = F.when(part["found"].isNotNull() & valid(part["found"]), F.array_append(acc["spans"], span))
-        return F.struct(F.coalesce(end, begin).alias("at"), taken.otherwise(acc["spans"]).alias("spans"))
+    def placed(parts: Column) -> Column:
+        sizes = F.transform(parts, lambda p: p["gap"] + F.coalesce(p["size"], F.lit(0)))
 
-    found = F.aggregate(parts, start, step, lambda acc: acc["spans"])
+        def span(part: Column, before: Column) -> Column:
+            start = before + part["gap"]
+            end = start + part["size"]
+            return F.struct(start.alias("start"), end.alias("end"), F.lit(rank).alias("rank"), part["found"].alias("value"))
+
+        return F.zip_with(parts, running(sizes, lambda a, b: a + b), span)
+
+    found = F.filter(let(parts, placed), lambda s: s["value"].isNotNull() & valid(s["value"]))
     return F.when(F.regexp_like(text, pattern), found).otherwise(F.array().cast(SPANS))
 
 
@@ -107,20 +111,17 @@ def base_spans(text: Column) -> Column:
     return F.concat(*parts)
 
 
-def value_of(text: Column, span: Column) -> Column:
-    return F.substring(text, span["start"] + 1, span["end"] - span["start"])
-
-
 def words_of(text: Column) -> Column:
     """Different lower-cased words of a text, of two letters or more."""
     return F.filter(F.array_distinct(F.split(F.lower(text), r"[^\p{L}]++")), lambda w: F.length(w) > 1)
 
 
 def disclosures(mentions: DataFrame, texts: DataFrame, min_texts: int = MIN_TEXTS) -> DataFrame:
-    """How strongly each word reveals an entity: (entity, term, disclosure).
+    """How strongly words give away an entity of their text: (text_hash, term, disclosure).
 
     ``mentions`` has the ``text_hash``, ``entities`` and words (``terms``) of every
     text with entities; ``texts`` is the corpus (``text``), in which words are counted.
+    A word that belongs to several entities of a text has the highest of its values.
     """
     texts = texts.select(F.xxhash64("text").alias("text_hash"), "text")
     copies = materialize(texts.groupBy("text_hash").agg(F.count("*").alias("n_copies")))
@@ -132,11 +133,16 @@ def disclosures(mentions: DataFrame, texts: DataFrame, min_texts: int = MIN_TEXT
         return rows.join(repeated, "text_hash", "left").withColumn("weight", 1 / F.coalesce("n_copies", F.lit(1)))
 
     number = F.round(F.sum("weight"))
-    each = weighed(mentions).select("weight", "terms", F.explode("entities").alias("entity"))
-    of_entity = each.groupBy("entity").agg(number.alias("n_entity")).where(F.col("n_entity") >= min_texts)
-    of_entity = broadcast_if_small(of_entity)
-    pairs = each.join(of_entity, "entity").select("entity", "n_entity", "weight", F.explode("terms").alias("term"))
-    pairs = pairs.groupBy("entity", "n_entity", "term").agg(number.alias("n_both")).where(F.col("n_both") >= min_texts)
+    # Entities that stand in the same texts, as those of a contact list do, are reckoned as one group.
+    each = materialize(mentions.select("text_hash", F.explode("entities").alias("entity")).distinct())
+    same_texts = F.sum(F.xxhash64("text_hash").cast("decimal(20,0)")).alias("group")
+    of_entity = each.groupBy("entity").agg(F.count("*").cast("double").alias("n_entity"), same_texts)
+    of_entity = broadcast_if_small(of_entity.where(F.col("n_entity") >= min_texts))
+    groups = materialize(each.join(of_entity, "entity").select("text_hash", "group", "n_entity").distinct())
+    of_text = groups.groupBy("text_hash").agg(F.collect_list(F.struct("group", "n_entity")).alias("groups"))
+    near = weighed(mentions.select("text_hash", "terms").join(broadcast_if_small(of_text), "text_hash"))
+    pairs = near.select("weight", F.explode("groups").alias("of"), "terms").select("weight", "of.*", F.explode("terms").alias("term"))
+    pairs = pairs.groupBy("group", "n_entity", "term").agg(number.alias("n_both")).where(F.col("n_both") >= min_texts)
     rarity = F.log(size / F.col("n_entity"))
     pairs = materialize(pairs.where(F.col("n_both") * rarity >= -math.log(CHANCE)))
     known = broadcast_if_small(pairs.select("term").distinct())
@@ -144,7 +150,9 @@ def disclosures(mentions: DataFrame, texts: DataFrame, min_texts: int = MIN_TEXT
     words = words.select("weight", F.explode("terms").alias("term")).join(known, "term")
     joined = pairs.join(words.groupBy("term").agg(number.alias("n_term")), "term")
     information = F.log(F.col("n_both") * size / (F.col("n_entity") * F.col("n_term")))
-    return joined.select("entity", "term", (information / rarity).alias("disclosure"))
+    revealing = joined.select("group", "n_entity", "term", (information / rarity).alias("disclosure"))
+    found = groups.join(revealing, ["group", "n_entity"])
+    return found.groupBy("text_hash", "term").agg(F.max("disclosure").alias("disclosure"))
 
 
 def find_personal_data(docs: DataFrame, text: str = "text", generalise_at: float = GENERALISE_AT) -> DataFrame:
@@ -153,71 +161,58 @@ def find_personal_data(docs: DataFrame, text: str = "text", generalise_at: float
     A span has its ``kind`` (those of the patterns, then ``term`` for revealing
     words), ``start`` and ``end`` (code points, end exclusive) and
     ``disclosure`` (1 for patterns). Spans are sorted by kind, then start. An
-    input column named ``pii_spans`` is replaced.
+    input column named ``pii_spans`` is replaced; all others come back as they are.
     """
-    names = [c for c in docs.columns if c.lower() != "pii_spans"]
-    value = F.coalesce(F.col(quoted(text)).cast("string"), F.lit(""))
-    sources = docs.select(value.alias("text")).withColumn("spans", base_spans(F.col("text")))
+    names = docs.columns
+    place = [c.lower() for c in names].index(text.lower())
+    numbered = docs.toDF(*[f"__{k}" for k in range(len(names))])
+    value = F.coalesce(F.col(f"__{place}").cast("string"), F.lit(""))
+    texts = numbered.select(value.alias("text"))
+    sources = texts.withColumn("spans", base_spans(F.col("text")))
     mentions = sources.where(F.size("spans") > 0).select(
         F.xxhash64("text").alias("text_hash"),
         F.array_distinct(
-            F.transform(
-                "spans", lambda s: F.concat(s["rank"].cast("string"), F.lit(":"), value_of(F.col("text"), s))
-            )
+            F.transform("spans", lambda s: F.concat(s["rank"].cast("string"), F.lit(":"), s["value"]))
         ).alias("entities"),
         words_of(F.col("text")).alias("terms"),
     )
     mentions = materialize(mentions)
-    revealing = disclosures(mentions, docs.select(value.alias("text"))).where(F.col("disclosure") >= generalise_at)
-    by_text = mentions.select("text_hash", F.explode("entities").alias("entity")).distinct().join(revealing, "entity")
-    by_text = by_text.groupBy("text_hash", "term").agg(F.max("disclosure").alias("disclosure"))
+    by_text = disclosures(mentions, texts).where(F.col("disclosure") >= generalise_at)
     by_text = by_text.groupBy("text_hash").agg(F.map_from_entries(F.collect_list(F.struct("term", "disclosure"))).alias("terms"))
 
-    rows = docs.select(*[F.col(quoted(c)) for c in names], value.alias("__text"), F.xxhash64(value).alias("text_hash"))
-    rows = rows.join(broadcast_if_small(by_text), "text_hash", "left")
-    rows = rows.withColumn("__base", base_spans(F.col("__text")))
-    body, terms, base = F.col("__text"), F.col("terms"), F.col("__base")
+    rows = numbered.withColumns({"body": value, "text_hash": F.xxhash64(value)})
+    rows = rows.join(broadcast_if_small(by_text), "text_hash", "left").withColumn("base", base_spans(F.col("body")))
+    terms, base = F.col("terms"), F.col("base")
     listed = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join(F.map_keys(terms), "|"), F.lit(r")(?!\p{L})"))
+
+    def covered(span: Column, reach: Column) -> Column:
+        return F.repeat(F.lit(FILLER), F.greatest(span["end"] - F.greatest(span["start"], reach), F.lit(0)))
+
     # Words inside an address are masked with it.
-    apart = F.filter(
-        matches(body, listed, KINDS.index("term")),
-        lambda t: ~F.exists(base, lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"])),
-    )
-    found = F.when(terms.isNotNull(), apart).otherwise(F.array().cast(SPANS))
+    outside = replace_ranges(F.col("body"), base, covered)
+    found = F.when(terms.isNotNull(), let(outside, lambda body: matches(body, listed, KINDS.index("term"))))
 
     def described(span: Column) -> Column:
-        strength = F.when(
-            span["rank"] == KINDS.index("term"), F.element_at(terms, F.lower(value_of(body, span)))
-        ).otherwise(1.0)
+        strength = F.when(span["rank"] == KINDS.index("term"), F.element_at(terms, F.lower(span["value"]))).otherwise(1.0)
         kind = F.element_at(F.array(*map(F.lit, KINDS)), span["rank"] + 1)
         return F.struct(kind.alias("kind"), span["start"], span["end"], strength.alias("disclosure"))
 
-    spans = F.transform(F.concat(base, found), described)
-    return rows.select(*[F.col(quoted(c)) for c in names], spans.alias("pii_spans"))
+    spans = F.transform(F.concat(base, F.coalesce(found, F.array().cast(SPANS))), described)
+    kept = [k for k, c in enumerate(names) if c.lower() != "pii_spans"]
+    found = rows.select(*[f"__{k}" for k in kept], spans.alias("pii_spans"))
+    return found.toDF(*[names[k] for k in kept], "pii_spans")
 
 
 def mask(text: Column, spans: Column, remove_at: float = REMOVE_AT) -> Column:
     """The text with every span replaced by its kind in brackets, and the most revealing words removed."""
-    ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"], s["end"], s["kind"], s["disclosure"])))
-    begin = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
 
-    def step(acc: Column, span: Column) -> Column:
+    def label(span: Column, reach: Column) -> Column:
         gone = (span["kind"] == "term") & (span["disclosure"] >= remove_at)
-        label = F.when(gone, "").otherwise(F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]")))
-        between = F.substring(text, acc["at"] + 1, F.greatest(span["start"] - acc["at"], F.lit(0)))
         # A span that begins inside the one before only extends it.
-        new = F.concat(between, F.when(span["start"] >= acc["at"], label).otherwise(""))
-        return F.struct(
-            F.greatest(acc["at"], span["end"]).alias("at"), F.array_append(acc["parts"], new).alias("parts")
-        )
-
-    masked = F.aggregate(
-        ordered,
-        begin,
-        step,
-        lambda acc: F.concat(F.array_join(acc["parts"], ""), F.substring(text, acc["at"] + 1, F.length(text))),
-    )
-    return F.when(F.size(spans) > 0, masked).otherwise(text)
+        return F.when(gone | (span["start"] < reach), "").otherwise(F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]")))
+
+    ordered = F.transform(spans, lambda s: F.struct(s["start"], s["end"], s["kind"], s["disclosure"]))
+    return replace_ranges(text, ordered, label)
 
 
 def remove_personal_data(docs: DataFrame, text: str = "text", remove_at: float = REMOVE_AT, **options) -> DataFrame:
@@ -227,4 +222,4 @@ def remove_personal_data(docs: DataFrame, text: str = "text", remove_at: float =
     column = f"__{names.index(text)}"
     found = find_personal_data(rows, column, **options)
     clean = mask(F.col(column), F.col("pii_spans"), remove_at)
-    return found.select(*[(clean if c == text else F.col(f"__{k}")).alias(c) for k, c in enumerate(names)])
+    return found.withColumn(column, clean).drop("pii_spans").toDF(*names)
