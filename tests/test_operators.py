@@ -170,24 +170,29 @@ def _fixes(spark):
     )
 
 
-def test_grid_geofence_equals_broadcast_geofence(spark):
-    fixes, sites = _fixes(spark), _sites(spark)
-    cols = ["message_id", "site_code", "distance_km"]
-    small = sorted(site_hits(fixes, sites, site_bound=3).select(*cols).collect())
-    grid = sorted(site_hits(fixes, sites, site_bound=10**9).select(*cols).collect())
-    assert small == grid
-    # brute force
-    pf = fixes.toPandas().dropna()
-    want = set()
-    for f in pf.itertuples():
-        for code, _, la, lo, r in SITES:
-            d = 2 * 6371.0 * math.asin(math.sqrt(
-                math.sin(math.radians(la - f.latitude_deg) / 2) ** 2
-                + math.cos(math.radians(f.latitude_deg)) * math.cos(math.radians(la))
-                * math.sin(math.radians(lo - f.longitude_deg) / 2) ** 2))
-            if d <= r:
-                want.add((f.message_id, code))
-    assert {(m, s) for m, s, _ in small} == want
+@pytest.mark.parametrize("n_sites", [5, 6_000])
+def test_geofence_matches_brute_force(spark, n_sites):
+    rng = np.random.default_rng(n_sites)
+    # Both poles, the date line, and a circle around half the Earth.
+    sites = [("P", 90.0, 0.0, 300.0), ("Q", -89.9, 10.0, 40.0), ("D", 10.0, 179.95, 60.0), ("E", 0.0, -180.0, 5.0), ("H", 40.0, 5.0, 9000.0)]
+    for k in range(n_sites - len(sites)):
+        sites.append((f"S{k}", *map(float, (rng.uniform(-90, 90), rng.uniform(-180, 180), rng.uniform(1, 80)))))
+    near = [(sites[k % len(sites)][1], sites[k % len(sites)][2]) for k in range(400)]
+    places = [(max(-90.0, min(90.0, a + rng.normal(0, 0.5))), (b + rng.normal(0, 0.8) + 180) % 360 - 180) for a, b in near]
+    places += [(90.0, 77.0), (-90.0, 0.0), (0.0, 180.0), (0.0, -180.0), (10.0, 180.0)]
+    fixes = [(k, float(a), float(b)) for k, (a, b) in enumerate(places)] + [(-1, None, 0.0), (-2, 0.0, None)]
+    hits = site_hits(
+        spark.createDataFrame(fixes, "message_id long, latitude_deg double, longitude_deg double"),
+        spark.createDataFrame(sites, "site_code string, lat_deg double, lon_deg double, radius_km double"),
+    )
+    assert "NestedLoop" not in hits._jdf.queryExecution().executedPlan().toString()
+    lat, lon = np.radians(np.array(places)).T[:, :, None]
+    at, on, radius = np.array([s[1:] for s in sites]).T
+    at, on = np.radians(at), np.radians(on)
+    half = np.sin((at - lat) / 2) ** 2 + np.cos(lat) * np.cos(at) * np.sin((on - lon) / 2) ** 2
+    distance = 2 * 6371.0 * np.arcsin(np.sqrt(np.minimum(half, 1)))
+    want = sorted((int(m), sites[s][0]) for m, s in zip(*np.nonzero(distance <= radius), strict=True))
+    assert sorted((r.message_id, r.site_code) for r in hits.collect()) == want
 
 
 def test_nearest_site_ties_and_nulls(spark):

@@ -1,12 +1,10 @@
 """Fixes against the catalogue of named survey sites.
 
 A fix is on a site when its great-circle distance to the site centre is at
-most the site's radius. The catalogue is a small dimension: while its counted
-size is under :data:`MAX_BROADCAST_SITES` it is broadcast and every fix is
-tested against every site inside its own task (no shuffle of the fixes).
-Beyond that bound the test becomes a grid equi-join: each site is expanded to
-the grid cells its circle's bounding box touches, each fix is assigned to its
-cell, and only fix/site pairs sharing a cell are measured.
+most the site's radius. Every site is listed under the grid cells that its
+circle touches and every fix looks up its own cell, so a fix is measured against
+the sites nearby only, whatever the size of the catalogue. While the list of
+cells is small it is broadcast and the fixes are not shuffled.
 """
 
 from __future__ import annotations
@@ -17,12 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermocline.functions.geo import EARTH_RADIUS_KM, haversine_km
-from thermocline.operators.joins import count_bound
+from thermocline.operators.joins import MAX_BROADCAST_KEYS, count_bound
 from thermocline.session import materialize
 
-# Largest site catalogue tested by broadcast (fixes x sites inside each task).
+# Largest catalogue that travels to every fix when the nearest site is looked for.
 MAX_BROADCAST_SITES = 5_000
-# Grid cell edge in degrees for the large-catalogue equi-join.
+# Grid cell edge in degrees.
 GRID_CELL_DEG = 0.5
 KM_PER_DEG = math.pi * EARTH_RADIUS_KM / 180.0
 
@@ -52,19 +50,18 @@ def _lon_cell(lon: F.Column, cell: float) -> F.Column:
 def _site_cells(sites: DataFrame, cell: float) -> DataFrame:
     """Each site once per grid cell its bounding box touches."""
     n_lon = int(round(360.0 / cell))
-    dlat = F.col("radius_km") / F.lit(KM_PER_DEG)
+    # A little more than the radius, for a fix that lies on the circle.
+    reach = F.col("radius_km") * F.lit(1 + 1e-9) + F.lit(1e-6)
+    dlat = reach / F.lit(KM_PER_DEG)
     coslat = F.greatest(F.cos(F.radians(F.abs(F.col("site_lat")) + dlat)), F.lit(1e-6))
-    dlon = F.least(F.col("radius_km") / (F.lit(KM_PER_DEG) * coslat), F.lit(180.0))
+    dlon = F.least(reach / (F.lit(KM_PER_DEG) * coslat), F.lit(180.0))
     lat0 = _lat_cell(F.greatest(F.col("site_lat") - dlat, F.lit(-90.0)), cell)
     lat1 = _lat_cell(F.least(F.col("site_lat") + dlat, F.lit(90.0)), cell)
     lon0 = F.floor((F.col("site_lon") - dlon + F.lit(180.0)) / F.lit(cell)).cast("long")
     lon1 = F.floor((F.col("site_lon") + dlon + F.lit(180.0)) / F.lit(cell)).cast("long")
-    return (
-        sites.withColumn("_lat_c", F.explode(F.sequence(lat0, lat1)))
-        .withColumn("_lon_c", F.explode(F.sequence(lon0, lon1)))
-        .withColumn("_lon_c", F.pmod(F.col("_lon_c"), F.lit(n_lon)))
-        .dropDuplicates(["site_code", "_lat_c", "_lon_c"])
-    )
+    # A circle that reaches round the Earth meets a cell from both sides.
+    around = F.array_distinct(F.transform(F.sequence(lon0, lon1), lambda c: F.pmod(c, F.lit(n_lon).cast("long"))))
+    return sites.withColumn("_lat_c", F.explode(F.sequence(lat0, lat1))).withColumn("_lon_c", F.explode(around))
 
 
 def _pairs_by_cell(fixes: DataFrame, sites: DataFrame, lat: str, lon: str, cell_deg: float) -> DataFrame:
@@ -73,7 +70,10 @@ def _pairs_by_cell(fixes: DataFrame, sites: DataFrame, lat: str, lon: str, cell_
         "_lon_c", _lon_cell(F.col(lon), cell_deg)
     )
     dist = haversine_km(F.col(lat), F.col(lon), F.col("site_lat"), F.col("site_lon"))
-    pairs = keyed.join(_site_cells(sites, cell_deg), ["_lat_c", "_lon_c"]).drop("_lat_c", "_lon_c")
+    cells = _site_cells(sites, cell_deg)
+    if cells.count() <= MAX_BROADCAST_KEYS:
+        cells = F.broadcast(cells)
+    pairs = keyed.join(cells, ["_lat_c", "_lon_c"]).drop("_lat_c", "_lon_c")
     return pairs.withColumn("distance_km", dist).filter(F.col("distance_km") <= F.col("radius_km"))
 
 
@@ -82,7 +82,6 @@ def site_hits(
     sites: DataFrame,
     lat: str = "latitude_deg",
     lon: str = "longitude_deg",
-    site_bound: int | None = None,
     cell_deg: float = GRID_CELL_DEG,
 ) -> DataFrame:
     """Every (fix, site) pair with the fix inside the site's circle.
@@ -90,15 +89,8 @@ def site_hits(
     Adds ``site_code``, ``radius_km`` and ``distance_km``; fixes with a NULL
     coordinate are on no site.
     """
-    cat = site_table(sites)
-    bound = count_bound(cat) if site_bound is None else site_bound
     located = fixes.filter(F.col(lat).isNotNull() & F.col(lon).isNotNull())
-    dist = haversine_km(F.col(lat), F.col(lon), F.col("site_lat"), F.col("site_lon"))
-    if bound <= MAX_BROADCAST_SITES:
-        pairs = located.join(F.broadcast(cat), dist <= F.col("radius_km")).withColumn("distance_km", dist)
-    else:
-        pairs = _pairs_by_cell(located, cat, lat, lon, cell_deg)
-    return pairs.drop("site_lat", "site_lon")
+    return _pairs_by_cell(located, site_table(sites), lat, lon, cell_deg).drop("site_lat", "site_lon")
 
 
 def _nearest_in_circles(places: DataFrame, cat: DataFrame, lat: str, lon: str) -> DataFrame:

@@ -88,10 +88,6 @@ class Fleet:
     def run_bound(self) -> int:
         return count_bound(self.tables.calibration_runs)
 
-    @cached_property
-    def site_bound(self) -> int:
-        return count_bound(self.tables.sites)
-
     # -- calibration -----------------------------------------------------
     @cached_property
     def accepted_samples(self) -> DataFrame:
@@ -154,7 +150,7 @@ class Fleet:
 
     @cached_property
     def hits(self) -> DataFrame:
-        return site_hits(self.fixes, self.tables.sites, site_bound=self.site_bound)
+        return site_hits(self.fixes, self.tables.sites)
 
     @cached_property
     def runs(self) -> DataFrame:

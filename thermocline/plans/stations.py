@@ -51,7 +51,7 @@ def station_coverage_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     # A period is visited like a site of its own that exists only for that time.
     places = stations.select(F.col("period_id").alias("site_code"), "lat_deg", "lon_deg", "radius_km")
     valid = stations.select(F.col("period_id").alias("site_code"), "valid_from_utc", "valid_to_utc")
-    hits = join_per_key(site_hits(fleet.fixes, places, site_bound=bound), valid, "site_code", "inner", bound)
+    hits = join_per_key(site_hits(fleet.fixes, places), valid, "site_code", "inner", bound)
     hits = hits.filter(
         (F.col("datetime_utc") >= F.col("valid_from_utc"))
         & (F.col("valid_to_utc").isNull() | (F.col("datetime_utc") < F.col("valid_to_utc")))
