@@ -38,3 +38,14 @@ def test_a_collection_is_read_whole_and_stays_in_place(spark):
     assert "Exchange" not in final_plan(docs)
     found = docs.select("deployment_id", F.from_json("collection", "type string, features array<string>").alias("d"))
     assert {r.deployment_id: len(r.d.features) for r in found.collect()} == {1: 50, 2: 50}
+
+
+def test_lines_are_numbered_where_they_are_read(spark):
+    out = scratch_folder(spark, "test-lines")
+    rows = processed_rows(spark, 300)
+    files.write_geojson_features(rows, out, partitions=5, compression="gzip")
+    lines = files._with_line_place(files.read_feature_lines(spark, out))
+    assert "SortMergeJoin" not in final_plan(lines)
+    back = files.with_row_numbers(files.read_feature_lines(spark, out), rows)
+    want = files.geojson_features(rows)
+    assert sorted(map(tuple, back.select(*want.columns).collect())) == sorted(map(tuple, want.collect()))

@@ -58,7 +58,7 @@ def publish(spark: SparkSession, tables_dir: str, out: str, settings: Settings =
     processed = read_processed(spark, f"{root}/processed")
     files.write_processed_csv(processed, f"{root}/csv")
     features = files.geojson_features(processed)
-    files.write_geojson_features(features, f"{root}/geojson")
+    files.write_geojson_features(processed, f"{root}/geojson")
     files.write_geojson_collections(features, f"{root}/collections", fleet.deployment_bound)
     files.write_metadata_json(deployment_summary(fleet), f"{root}/metadata")
 
