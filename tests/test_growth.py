@@ -31,6 +31,35 @@ def final_plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_a_large_fleet_is_processed_in_few_chunks(spark, tmp_path, monkeypatch):
+    rows = [(k, f"L{k}", 1, 0, START, 60000, None, None) for k in range(40)]
+    spark.createDataFrame(rows, SCHEMAS["deployments"]).write.parquet(f"{tmp_path}/deployments.parquet")
+    for name in set(SCHEMAS) - {"deployments"}:
+        spark.createDataFrame([], SCHEMAS[name]).write.parquet(f"{tmp_path}/{name}.parquet")
+    written = []
+
+    class Scope:
+        def __init__(self, tables, ids):
+            self.ids = ids
+
+    class Stand:
+        def __init__(self, spark, folder, tables, settings):
+            written.append(tables.ids)
+            if 17 in tables.ids:
+                raise ValueError("deployment 17 is damaged")
+            self.processed = None
+
+    monkeypatch.setattr(incremental, "_ScopedTables", Scope)
+    monkeypatch.setattr(incremental, "Fleet", Stand)
+    monkeypatch.setattr(incremental, "write_processed", lambda processed, path: None)
+    with pytest.raises(incremental.FleetRunFailed) as failure:
+        incremental.process_fleet(spark, str(tmp_path), f"{tmp_path}/out", f"{tmp_path}/progress", chunk_size=2)
+    assert list(failure.value.failed) == [17]
+    assert len(written) <= incremental.MAX_CHUNKS + 6
+    log = spark.read.parquet(f"{tmp_path}/progress")
+    assert sorted(r.deployment_id for r in log.collect()) == [k for k in range(40) if k != 17]
+
+
 def test_a_collection_is_read_whole_and_stays_in_place(spark):
     out = scratch_folder(spark, "test-collections")
     files.write_geojson_collections(files.geojson_features(processed_rows(spark, 50)), out)
