@@ -78,3 +78,17 @@ def test_lines_are_numbered_where_they_are_read(spark):
     back = files.with_row_numbers(files.read_feature_lines(spark, out), rows)
     want = files.geojson_features(rows)
     assert sorted(map(tuple, back.select(*want.columns).collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_landed_readings_are_shuffled_once(spark):
+    root = scratch_folder(spark, "test-once")
+    readings = [(k, k % 3, k, START + timedelta(minutes=k), 20.0 - k / 10) for k in range(90)]
+    deployments = [(k, f"L{k}", 1, 0, START, 60000, None, None) for k in range(3)]
+    land("logger_readings", spark.createDataFrame(readings, SCHEMAS["logger_readings"]), root, 0)
+    land("deployments", spark.createDataFrame(deployments, SCHEMAS["deployments"]), root, 0)
+    landed = LandedTables(spark, root)
+    touched = keys_of(spark.range(2).withColumnRenamed("id", "deployment_id"), "deployment_id")
+    states = Fleet(spark, root, tables=landed.restricted(touched)).labelled
+    assert states.count() == 60
+    plan = final_plan(states).split("== Initial Plan ==")[0]
+    assert "ReusedExchange" in plan
