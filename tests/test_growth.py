@@ -12,7 +12,7 @@ from thermocline.plans.fleet import PROCESSED_SCHEMA, Fleet
 from thermocline.session import scratch_folder
 from thermocline.sinks import files
 from thermocline.sources.tables import SCHEMAS
-from thermocline.streaming.store import LandedTables, keys_of, land
+from thermocline.streaming.store import SERIES_PARTS, LandedTables, keys_of, land
 
 START = datetime(2024, 5, 1)
 
@@ -92,3 +92,22 @@ def test_landed_readings_are_shuffled_once(spark):
     assert states.count() == 60
     plan = final_plan(states).split("== Initial Plan ==")[0]
     assert "ReusedExchange" in plan
+
+
+def test_a_large_fleet_is_kept_in_few_folders(spark):
+    landing, path = scratch_folder(spark, "test-landed"), scratch_folder(spark, "test-kept")
+    fleet = [(d, k, START + timedelta(hours=k), None, None, 9.0, 9.5, "in_water", 1) for d in range(90) for k in (0, 30)]
+    rows = spark.createDataFrame(fleet, PROCESSED_SCHEMA)
+    readings = rows.selectExpr(
+        "deployment_id * 100 + row_no reading_id", "deployment_id", "row_no",
+        "cast(datetime_utc as timestamp_ntz) local_time", "temp_c_raw temp_c",
+    )
+    land("logger_readings", readings, landing, 0)
+    incremental.write_processed(rows, path)
+    for folder in (f"{landing}/logger_readings", path):
+        files_in = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder).select("path")
+        assert len({r.path.rsplit("/", 1)[0] for r in files_in.collect()}) <= 2 * SERIES_PARTS
+    # One deployment loses its second day; the others stay as they are.
+    incremental.write_processed(rows.where("deployment_id = 7 and row_no = 0"), path)
+    left = incremental.read_processed(spark, path).select("deployment_id", "row_no").collect()
+    assert sorted(map(tuple, left)) == sorted((r[0], r[1]) for r in fleet if r[:2] != (7, 30))
