@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from thermocline.plans import incremental
 from thermocline.plans.fleet import PROCESSED_SCHEMA, Fleet
-from thermocline.session import scratch_folder
+from thermocline.session import scratch_folder, write_once
 from thermocline.sinks import files
 from thermocline.sources.tables import SCHEMAS
+from thermocline.streaming import jobs
 from thermocline.streaming.store import SERIES_PARTS, LandedTables, keys_of, land
 
 START = datetime(2024, 5, 1)
@@ -111,3 +112,23 @@ def test_a_large_fleet_is_kept_in_few_folders(spark):
     incremental.write_processed(rows.where("deployment_id = 7 and row_no = 0"), path)
     left = incremental.read_processed(spark, path).select("deployment_id", "row_no").collect()
     assert sorted(map(tuple, left)) == sorted((r[0], r[1]) for r in fleet if r[:2] != (7, 30))
+
+
+def counted(df):
+    """``df`` with a count of the rows that were computed for its readers."""
+    seen = df.sparkSession.sparkContext.accumulator(0)
+
+    def look(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    return df.mapInArrow(look, df.schema), seen
+
+
+def test_merged_rows_are_computed_once(spark):
+    path = scratch_folder(spark, "test-upsert")
+    rows, seen = counted(spark.range(50).selectExpr("id", "id * 2 as v"))
+    incremental.upsert_by_key(spark, path, rows, "id")
+    assert seen.value == 50
+    assert incremental.read_keyed(spark, path, rows.schema).where("v = 2 * id").count() == 50
