@@ -132,3 +132,14 @@ def test_merged_rows_are_computed_once(spark):
     incremental.upsert_by_key(spark, path, rows, "id")
     assert seen.value == 50
     assert incremental.read_keyed(spark, path, rows.schema).where("v = 2 * id").count() == 50
+
+
+def test_latch_and_guard_are_found_in_one_pass(spark):
+    # The second deployment stays warm; row numbers have gaps.
+    rows = [(d, 3 * k, 0, 20.0 if d == 2 or k < 4 else 9.0) for d in (1, 2) for k in range(12)]
+    readings, seen = counted(
+        spark.createDataFrame(rows, "deployment_id long, row_no long, row_slice long, temp_c_raw double")
+    )
+    found = {tuple(r) for r in jobs.latch_rows(readings).collect()}
+    assert found == {(1, 21, 27), (2, None, None)}
+    assert seen.value == len(rows)
