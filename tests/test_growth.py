@@ -143,3 +143,11 @@ def test_latch_and_guard_are_found_in_one_pass(spark):
     found = {tuple(r) for r in jobs.latch_rows(readings).collect()}
     assert found == {(1, 21, 27), (2, None, None)}
     assert seen.value == len(rows)
+
+
+def test_a_track_is_numbered_once_for_its_visits(spark, small_tables_dir):
+    fleet = Fleet(spark, small_tables_dir)
+    n = fleet.fixes.count()
+    fleet.ordered_fixes, seen = counted(write_once(fleet.ordered_fixes, "test-track"))
+    assert fleet.visits.count() > 0
+    assert seen.value == n
