@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from thermocline.operators.quantiles import _near_ranks, exact_quantiles
 from thermocline.plans import incremental
 from thermocline.plans.fleet import PROCESSED_SCHEMA, Fleet
 from thermocline.session import scratch_folder, write_once
@@ -151,3 +152,12 @@ def test_a_track_is_numbered_once_for_its_visits(spark, small_tables_dir):
     fleet.ordered_fixes, seen = counted(write_once(fleet.ordered_fixes, "test-track"))
     assert fleet.visits.count() > 0
     assert seen.value == n
+
+
+def test_only_values_near_a_wanted_rank_are_brought_together(spark):
+    values = spark.range(20_000).selectExpr("id % 2 as key", "cast((id * 7919) % 20000 as double) / 100 as v")
+    args = (["key"], "v", [0.0, 0.25, 0.5, 1.0])
+    want = exact_quantiles(values, *args, count="n").orderBy("key").collect()
+    assert exact_quantiles(values, *args, 0.5, count="n", stored=True).orderBy("key").collect() == want
+    near = _near_ranks(values.withColumnRenamed("v", "_v"), ["key"], F.floor(F.col("_v") * 2).cast("long"), [0.5])
+    assert 0 < near.count() <= 200

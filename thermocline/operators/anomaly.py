@@ -29,8 +29,8 @@ from thermocline.operators.quantiles import exact_quantiles
 
 MODIFIED_Z = 0.6745
 THRESHOLD = 3.5
-VALUE_SLICE_C = 0.25
-SPIKE_SLICE_C = 1.0 / 64
+VALUE_SLICE_C = 1.0 / 32
+SPIKE_SLICE_C = 1.0 / 2048
 
 
 def _robust_scale(
@@ -38,12 +38,12 @@ def _robust_scale(
 ) -> DataFrame:
     """Per key: exact median of ``value`` and MAD around it."""
     med = broadcast_if_small(
-        exact_quantiles(rows, keys, value, [0.5], slice_width, names=[f"{prefix}_median"])
+        exact_quantiles(rows, keys, value, [0.5], slice_width, names=[f"{prefix}_median"], stored=True)
     )
     dev = rows.join(med, keys).select(
         *keys, F.abs(F.col(value) - F.col(f"{prefix}_median")).alias("_dev")
     )
-    mad = exact_quantiles(dev, keys, "_dev", [0.5], slice_width, names=[f"{prefix}_mad"])
+    mad = exact_quantiles(dev, keys, "_dev", [0.5], slice_width, names=[f"{prefix}_mad"], stored=True)
     return broadcast_if_small(med.join(mad, keys, "left"))
 
 
@@ -53,7 +53,10 @@ def _score(x: F.Column, median: F.Column, mad: F.Column) -> F.Column:
 
 def anomaly_scores(readings: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Scores of ``readings`` (``deployment_id, row_no, datetime_utc, temp_c_raw,
-    smoothed_c`` plus any other columns, one deployment's in-water readings or many)."""
+    smoothed_c`` plus any other columns, one deployment's in-water readings or many).
+
+    They are read several times, so they should come from files.
+    """
     rows = readings.withColumn("day", day_of("datetime_utc")).withColumn(
         "spike_c", F.col("temp_c_raw") - F.col("smoothed_c")
     )
