@@ -326,6 +326,19 @@ def test_scores_follow_from_words_taken_together(spark):
     assert all(score[k] > score[k + 4] + 0.5 for k in range(4))
 
 
+def test_weights_travel_in_few_jobs_and_broadcasts(spark, monkeypatch):
+    # Each of them takes room on the driver, whatever it carries.
+    context, sent = spark.sparkContext, []
+    monkeypatch.setattr(context, "broadcast", lambda value, send=context.broadcast: sent.append(send(value)) or sent[-1])
+    context.setJobGroup("weights", "training")
+    try:
+        scoring.train_weights(frame(spark, sentences(41, 30, [f"w{k}" for k in range(50)])), "text", 1000)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(sent) == scoring.ROUNDS
+    assert scoring.ROUNDS <= len(context.statusTracker().getJobIdsForGroup("weights")) <= 8 * scoring.ROUNDS
+
+
 def test_near_duplicates_match_brute_force(spark):
     rng = random.Random(31)
     vocabulary = [f"w{k}" for k in range(400)]

@@ -52,9 +52,10 @@ ROWS = 1 << 21
 # Rows that travel together when tasks merge what they learned.
 BLOCK = 1 << 11
 ROUNDS = 3
-# Parts in which the driver fetches merged changes, one at a time.
-PARTS = 32
-# Rows that travel together from the driver.
+# Parts in which merged changes reach the driver, all in one job. Each is well below a megabyte, as the
+# driver's heap grows with every large array, however soon it is dropped.
+PARTS = 128
+# Rows that are packed together for sending.
 SLICE = 1 << 17
 # Tokens that one task learns from in all rounds: enough to outweigh the size of the weights it sends.
 TASK_TOKENS = 1 << 24
@@ -235,7 +236,8 @@ def read_block(moved: bytes, step: bytes, gained: bytes) -> tuple[np.ndarray, np
 class Weights:
     """Weights and what was learned so far about each row, cut into slices.
 
-    Slices travel one by one, so that the driver never holds a second copy of all.
+    Slices are packed one by one, so that the driver never holds a second copy of all at full width.
+    They travel as one broadcast, because each broadcast takes room for a whole block of its own.
     """
 
     def __init__(self) -> None:
@@ -250,24 +252,23 @@ class Weights:
         weights[here] += moved
         seen[here] += gained
 
-    def share(self, context: SparkContext) -> list[Broadcast]:
-        return [
-            context.broadcast((*pack(weights.astype(np.float32)), np.sqrt(seen).astype(np.float16)))
-            for weights, seen in self.slices
-        ]
+    def share(self, context: SparkContext) -> Broadcast:
+        return context.broadcast(
+            [(*pack(weights.astype(np.float32)), np.sqrt(seen).astype(np.float16)) for weights, seen in self.slices]
+        )
 
 
-def gather(shared: list[Broadcast]) -> tuple[np.ndarray, np.ndarray]:
+def gather(shared: Broadcast) -> tuple[np.ndarray, np.ndarray]:
     """All weights, wide enough to work with, and what was learned about each row."""
     weights, seen = np.empty((ROWS, WIDTH), dtype=np.float32), np.empty(ROWS, dtype=np.float32)
-    for k, part in enumerate(shared):
+    for k, part in enumerate(shared.value):
         here = slice(k * SLICE, (k + 1) * SLICE)
         weights[here], seen[here] = read_slice(part, slice(None))
     return weights, seen
 
 
-def read_slice(part: Broadcast, here: slice) -> tuple[np.ndarray, np.ndarray]:
-    numbers, step, root = (p[here] for p in part.value)
+def read_slice(part: tuple[np.ndarray, ...], here: slice) -> tuple[np.ndarray, np.ndarray]:
+    numbers, step, root = (p[here] for p in part)
     return unpack(numbers, step), root.astype(np.float32) ** 2
 
 
@@ -288,18 +289,18 @@ def train_weights(docs: DataFrame, text: str, total: int) -> Weights:
                     for at in range(0, len(answers), BATCH):
                         learn(weights, seen, owner, rows[at : at + BATCH], answers[at : at + BATCH])
             for at in range(0, ROWS, BLOCK):
-                before, seen_before = read_slice(shared[at // SLICE], slice(at % SLICE, at % SLICE + BLOCK))
+                before, seen_before = read_slice(shared.value[at // SLICE], slice(at % SLICE, at % SLICE + BLOCK))
                 gained = seen[at : at + BLOCK] - seen_before
                 if gained.any():
                     yield block_row(at // BLOCK, weights[at : at + BLOCK] - before, gained)
 
         kinds = "block int, moved binary, step binary, gained binary"
         part = source.where(F.pmod(F.xxhash64("text"), F.lit(ROUNDS)) == k).coalesce(math.ceil(max(total, 1) / TASK_TOKENS))
-        found = part.mapInArrow(run, kinds).groupBy("block").applyInArrow(merge_blocks, kinds)
-        for row in found.coalesce(PARTS).toLocalIterator():
-            learned.add(row["block"], *read_block(row["moved"], row["step"], row["gained"]))
-        for slice_ in shared:
-            slice_.destroy()
+        found = part.mapInArrow(run, kinds).repartition(PARTS, "block").groupBy("block").applyInArrow(merge_blocks, kinds)
+        for batch in found.toArrow().to_batches():
+            for block, *sent in zip(*batch.columns):
+                learned.add(block.as_py(), *read_block(*(s.as_buffer() for s in sent)))
+        shared.destroy()
     return learned
 
 
