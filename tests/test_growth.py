@@ -7,8 +7,9 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from thermocline.functions.time import format_iso_utc
 from thermocline.operators.quantiles import _near_ranks, exact_quantiles
-from thermocline.plans import incremental
+from thermocline.plans import exports, incremental
 from thermocline.plans.fleet import PROCESSED_SCHEMA, Fleet
 from thermocline.session import scratch_folder, write_once
 from thermocline.sinks import files
@@ -82,6 +83,26 @@ def test_lines_are_numbered_where_they_are_read(spark):
     assert sorted(map(tuple, back.select(*want.columns).collect())) == sorted(map(tuple, want.collect()))
 
 
+def test_written_files_meet_their_row_numbers_unparsed(spark):
+    rows = processed_rows(spark, 300).withColumn("row_slice", F.lit(0).cast("long"))
+    for write, read, want in (
+        (files.write_processed_csv, files.read_numbered_csv, rows.withColumn("datetime_utc", format_iso_utc("datetime_utc"))),
+        (files.write_geojson_features, files.read_numbered_features, files.geojson_features(rows)),
+    ):
+        for compression in ("gzip", "none"):
+            out = scratch_folder(spark, "test-numbered")
+            # Five parts for two deployments: one deployment's lines are in several files.
+            write(rows.drop("row_slice"), out, partitions=5, compression=compression)
+            back = read(spark, out, rows)
+            assert sorted(map(tuple, back.collect())) == sorted(map(tuple, want.select(*back.columns).collect()))
+            assert "FileScan binaryFile" in final_plan(back)
+
+
+def test_csv_export_stores_no_second_copy_of_its_rows(spark, small_tables_dir, monkeypatch):
+    monkeypatch.setattr(exports, "write_once", None)
+    assert exports.export_processed_csv(spark, small_tables_dir).count() == Fleet(spark, small_tables_dir).readings.count()
+
+
 def test_landed_readings_are_shuffled_once(spark):
     root = scratch_folder(spark, "test-once")
     readings = [(k, k % 3, k, START + timedelta(minutes=k), 20.0 - k / 10) for k in range(90)]
